@@ -96,9 +96,11 @@ def raw_columns() -> list[str]:
     return [f.name for f in RAW_SCHEMA.fields]
 
 
-# Reference SQL (DuckDB) for the cleaned jobs table over a raw_postings view;
-# the other reference queries build on it as a common table expression.
-CLEAN_JOBS_SQL = f"""
+def clean_jobs_sql(
+    source: str = "raw_postings", key: str = "job_id", order: str = "ingest_seq", extra: str = "ingest_seq"
+) -> str:
+    """Reference SQL (DuckDB) for cleaning ``source``: first row per ``key`` by ``order``."""
+    return f"""
 SELECT job_id, job_title AS title, company,
   CASE WHEN location IS NULL OR location = '' THEN NULL
        ELSE split_part(location, ', ', 1) END AS city,
@@ -113,13 +115,18 @@ SELECT job_id, job_title AS title, company,
            OR contains(lower(job_title), 'praktikant'), false) AS is_internship,
   coalesce(contains(lower(location), 'remote'), false)
     OR coalesce(contains(lower(work_type), 'remote'), false) AS is_remote,
-  applicant_count, job_url AS url, ingest_seq
+  applicant_count, job_url AS url, {extra}
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY ingest_seq) AS rn
-  FROM raw_postings
+  SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS rn
+  FROM {source}
 ) WHERE rn = 1
 """
 
+
+# Reference SQL (DuckDB) for the cleaned jobs table over a raw_postings view;
+# the other reference queries build on it as a common table expression.
+CLEAN_JOBS_SQL = clean_jobs_sql()
+
 # Reference SQL (DuckDB) for first-arrival deduplication of raw postings.
 DEDUP_POSTINGS_SQL = """
 SELECT ingest_seq, run_id, scraped_at, job_id, job_title, company, location, work_type,

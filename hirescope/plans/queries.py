@@ -11,8 +11,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from hirescope.operators import aggregates as agg
 from hirescope.operators import listings as lst
+from hirescope.operators import quality as qa
+from hirescope.operators import report as rp
+from hirescope.operators import runs as rn
+from hirescope.operators import sketches as sk
+from hirescope.operators import trends as tr
 from hirescope.operators.cleaning import clean_jobs as _clean
 from hirescope.operators.cleaning import dedup_postings as _dedup
 from hirescope.functions.columns import parse_applicants
@@ -134,3 +141,61 @@ def search_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def keyword_match_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     phrases = lst.active_phrases(tables.search_phrases(spark, source_dir))
     return lst.keyword_match_counts(jobs(spark, source_dir), phrases)
+
+
+def approx_companies_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sk.approx_companies_by_country(jobs(spark, source_dir))
+
+
+def scrape_latency_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sk.scrape_latency_quantiles(tables.raw_postings(spark, source_dir))
+
+
+def applicant_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sk.applicant_quantiles(jobs(spark, source_dir))
+
+
+def heavy_hitter_companies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sk.heavy_hitter_companies(jobs(spark, source_dir))
+
+
+def weekly_country_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tr.weekly_country_trend(jobs(spark, source_dir))
+
+
+def country_daily_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tr.country_daily_rolling(jobs(spark, source_dir))
+
+
+def dedup_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.dedup_stats(tables.raw_postings(spark, source_dir))
+
+
+def stale_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.stale_postings(tables.raw_postings(spark, source_dir))
+
+
+def run_yield(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rn.run_yield(tables.raw_postings(spark, source_dir), tables.scrape_runs(spark, source_dir))
+
+
+def run_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rn.run_diff(tables.raw_postings(spark, source_dir), tables.scrape_runs(spark, source_dir))
+
+
+def job_table_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    internships = jobs(spark, source_dir).filter("is_internship")
+    order = [F.desc_nulls_last("posted_date"), F.asc("ingest_seq")]
+    return rp.job_table_lines(internships, order)
+
+
+def stats_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.stats_lines(agg.summary_stats(jobs(spark, source_dir)))
+
+
+def country_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.country_lines(agg.country_breakdown(jobs(spark, source_dir)))
+
+
+def company_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.company_lines(agg.top_companies(jobs(spark, source_dir), 10))
