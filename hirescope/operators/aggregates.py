@@ -319,3 +319,9 @@ SELECT country, CAST(rank AS INTEGER) AS rank, company, job_count FROM (
   FROM (SELECT country, company, count(*) AS job_count FROM jobs GROUP BY country, company)
 ) WHERE rank <= 10
 """)
+
+PARSE_APPLICANTS_SQL = with_jobs("""
+SELECT job_id, applicant_count,
+       CAST(nullif(regexp_extract(applicant_count, '([0-9]+)', 1), '') AS BIGINT) AS applicants
+FROM jobs
+""")
