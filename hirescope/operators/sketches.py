@@ -59,20 +59,18 @@ def applicant_quantiles(jobs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def _prune(counters: pd.Series, k: int) -> pd.Series:
-    if len(counters) <= k:
-        return counters
-    cut = counters.nlargest(k + 1).iloc[-1]
-    kept = counters[counters > cut] - cut
-    return kept
-
-
 def misra_gries(k: int):
     """A per-partition Misra-Gries summary of the ``value`` column with at most ``k`` counters.
 
     Each task also emits one ``total`` row holding its number of input rows.
     """
 
+    def prune(counters: pd.Series) -> pd.Series:
+        if len(counters) <= k:
+            return counters
+        cut = counters.nlargest(k + 1).iloc[-1]
+        return counters[counters > cut] - cut
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
         rows = 0
@@ -80,7 +78,7 @@ def misra_gries(k: int):
             rows += len(pdf)
             seen = pdf["value"].dropna().value_counts()
             counters = counters.add(seen, fill_value=0).astype("int64")
-            counters = _prune(counters, k)
+            counters = prune(counters)
         yield pd.DataFrame(
             {
                 "value": list(counters.index.astype(object)) + [None],
