@@ -215,3 +215,37 @@ def weekly_refresh(spark: SparkSession, source_dir: str, out: str | None = None)
     log.info("weekly refresh: %s", ratio.asDict() if ratio else {})
     write_report(markdown_report(stored, datetime.now()), f"{out}/report")
     return stored
+
+
+def _classifier(spark: SparkSession, source_dir: str, label: str, job: str):
+    from hirescope.operators import classify as cl
+
+    jobs = clean_jobs(tables.raw_postings(spark, source_dir))
+    labels = cl.majority_labels(tables.posting_reviews(spark, source_dir), jobs, label)
+    trained = cl.train(jobs, labels, categorical=(label != "relevant"))
+    out = new_work_dir(spark, job)
+    trained.model.write().overwrite().save(f"{out}/model")
+    metrics = spark.createDataFrame(
+        [(label, float(trained.accuracy), trained.holdout_size)], "label string, holdout_accuracy double, holdout_rows long"
+    )
+    metrics.write.mode("overwrite").json(f"{out}/metrics")
+    log.info("%s: held-out accuracy %.3f on %d postings", job, trained.accuracy, trained.holdout_size)
+    return cl, jobs, trained
+
+
+def relevance_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learn relevance from reviews, store the model and metrics, score every posting."""
+    cl, jobs, trained = _classifier(spark, source_dir, "relevant", "relevance_classifier")
+    return cl.relevance_scores(jobs, trained)
+
+
+def role_family_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learn the role family from reviews and assign one to every posting."""
+    cl, jobs, trained = _classifier(spark, source_dir, "role_family", "role_family_classifier")
+    return cl.class_scores(jobs, trained, "role_family")
+
+
+def seniority_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learn the seniority level from reviews and assign one to every posting."""
+    cl, jobs, trained = _classifier(spark, source_dir, "seniority", "seniority_classifier")
+    return cl.class_scores(jobs, trained, "seniority")
