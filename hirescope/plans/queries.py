@@ -18,6 +18,7 @@ from hirescope.operators import listings as lst
 from hirescope.operators import quality as qa
 from hirescope.operators import report as rp
 from hirescope.operators import runs as rn
+from hirescope.operators import similarity as sim
 from hirescope.operators import sketches as sk
 from hirescope.operators import trends as tr
 from hirescope.operators.cleaning import clean_jobs as _clean
@@ -199,3 +200,7 @@ def country_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def company_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.company_lines(agg.top_companies(jobs(spark, source_dir), 10))
+
+
+def near_duplicate_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sim.near_duplicate_titles(jobs(spark, source_dir), 0.8)
