@@ -87,7 +87,9 @@ def export_clean_csv(jobs: DataFrame, path: str) -> DataFrame:
     return fields.select("ingest_seq", F.to_csv(F.struct(*CSV_COLUMNS), CSV_OPTIONS).alias("line"))
 
 
-def write_clustered_jobs(jobs: DataFrame, path: str, company_ndv: int = 1_000_000) -> DataFrame:
+def write_clustered_jobs(
+    jobs: DataFrame, path: str, files: int | None = None, company_ndv: int = 1_000_000
+) -> DataFrame:
     """Store the jobs table laid out for lookups by country and date, and by company.
 
     Rows are range-partitioned on (country, posted_date) and sorted within
@@ -96,10 +98,13 @@ def write_clustered_jobs(jobs: DataFrame, path: str, company_ndv: int = 1_000_00
     files by date rather than landing in one. A bloom filter on company lets
     a single-company lookup skip row groups. There is deliberately no folder
     per country: country is free text, and an empty value would read back as
-    null from a partition folder.
+    null from a partition folder. ``files`` fixes the number of range
+    partitions; by default adaptive execution sizes them from the data.
     """
+    keys = ["country", "posted_date"]
+    ranged = jobs.repartitionByRange(files, *keys) if files else jobs.repartitionByRange(*keys)
     (
-        jobs.repartitionByRange("country", "posted_date")
+        ranged
         .sortWithinPartitions("country", "posted_date", "company")
         .write.mode("overwrite")
         .option("parquet.bloom.filter.enabled#company", "true")
