@@ -93,19 +93,20 @@ def test_run_progress_after_restart(spark, data_root):
 
 def test_bounded_dedup_forgets_old_ids(spark):
     # Invented feed: "b" returns within the horizon and is dropped; once the
-    # watermark has passed "a"'s horizon, "a" returning counts again.
+    # watermark has passed "a"'s horizon and its state was dropped in a later
+    # batch, "a" returning counts again.
     rows = [(1, "a", "2026-01-01 00:00:00"), (2, "b", "2026-01-02 00:00:00"),
             (3, "b", "2026-01-05 00:00:00"), (4, "c", "2026-03-05 00:00:00"),
-            (5, "a", "2026-03-10 00:00:00")]
+            (5, "d", "2026-03-06 00:00:00"), (6, "a", "2026-03-10 00:00:00")]
     df = spark.createDataFrame(rows, "ingest_seq bigint, job_id string, scraped_at string").withColumn(
         "scraped_at", F.col("scraped_at").cast("timestamp_ntz")
     )
     raw = df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
                       for f in RAW_SCHEMA.fields])
     folder = tempfile.mkdtemp(prefix="hirescope-feed-")
-    for i in range(5):
+    for i in range(6):
         raw.filter(F.col("ingest_seq") == i + 1).coalesce(1).write.parquet(f"{folder}/p{i}")
     out = tempfile.mkdtemp(prefix="hirescope-out-")
     stream_in_two_goes(spark, folder, lambda s: fd.dedup_within(s, "30 days"), fd.append_to, f"{out}/t", f"{out}/c")
     kept = sorted(r["ingest_seq"] for r in spark.read.parquet(f"{out}/t").collect())
-    assert kept == [1, 2, 4, 5]
+    assert kept == [1, 2, 4, 5, 6]
