@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hirescope.operators.listings import active_phrases
+from hirescope.schema import CLEAN_COLUMNS
 from hirescope.session import new_work_dir
 from hirescope.sources import tables
 from hirescope.streaming import feed as fd
@@ -43,17 +44,17 @@ def stream_run_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_ingest_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     out = new_work_dir(spark, "stream_ingest_postings")
-    rows = fd.cleaned_first_arrivals(_feed(spark, source_dir))
-    _twice(lambda: fd.append_to(rows, f"{out}/jobs", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/jobs")
+    write = fd.first_arrivals_into(f"{out}/jobs")
+    _twice(lambda: fd.run_batches(_feed(spark, source_dir), write, f"{out}/checkpoint"))
+    return fd.read_first_arrivals(spark, f"{out}/jobs", CLEAN_COLUMNS)
 
 
 def stream_new_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     out = new_work_dir(spark, "stream_new_matches")
     phrases = [p for _, p in active_phrases(tables.search_phrases(spark, source_dir))]
-    alerts = fd.new_matches(_feed(spark, source_dir), phrases, ALERT_LOCATION)
-    _twice(lambda: fd.append_to(alerts, f"{out}/alerts", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/alerts")
+    write = fd.first_arrivals_into(f"{out}/alerts", fd.alert_filter(phrases, ALERT_LOCATION))
+    _twice(lambda: fd.run_batches(_feed(spark, source_dir), write, f"{out}/checkpoint"))
+    return fd.read_first_arrivals(spark, f"{out}/alerts", fd.ALERT_COLUMNS)
 
 
 def stream_dedup_bounded_state(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,25 +10,24 @@ and a batch that was running when the stop came is redone, not doubled.
   watermark, so a row counts in its own hour however late it arrives; the
   state holds one row per hour seen, which grows with time, not data.
 - :func:`run_progress` keeps rows, first and last scrape time per run.
-- :func:`first_arrivals` keeps one row per job_id, the first to arrive,
-  with keyed state holding only the kept ingest_seq per id.
+- :func:`first_arrivals_into` appends one row per job_id, the first to
+  arrive, checking each batch's ids against those already appended.
 - :func:`dedup_within` forgets ids not seen within a horizon of event time,
   so its state stays bounded on an endless feed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hirescope.functions.columns import phrase_match
-from hirescope.operators.cleaning import CLEAN_JOBS_SQL, derive_postings, with_jobs
-from hirescope.schema import RAW_SCHEMA
+from hirescope.operators.cleaning import CLEAN_JOBS_SQL, derive_postings, first_arrival, with_jobs
+from hirescope.schema import CLEAN_COLUMNS, RAW_SCHEMA
+from hirescope.sources.json_batches import read_if_present
 
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1, glob: str | None = None) -> DataFrame:
@@ -55,47 +54,70 @@ def run_progress(feed: DataFrame) -> DataFrame:
     )
 
 
-_STATE_SCHEMA = "ingest_seq long"
+KEYS_DDL = "job_id string, batch long"
 
 
-def first_arrivals(feed: DataFrame) -> DataFrame:
-    """Raw rows of the first arrival of each job_id (null ids count as one id).
+def first_arrivals_into(
+    table_dir: str, keep: Callable[[DataFrame], DataFrame] | None = None
+) -> Callable[[DataFrame, int], None]:
+    """A micro-batch writer that appends each job_id's first arrival exactly once.
 
-    Within a micro-batch the smallest ingest_seq wins; an id already in the
-    state never emits again. The group function reads its rows batch by
-    batch and keeps only the best one, so a hot id does not fill memory.
+    Per micro-batch: the batch's first row per job_id (smallest ingest_seq;
+    null ids count as one id) by a window that Spark limits before the
+    shuffle, then an anti-join against the ids of earlier batches, kept
+    under ``keys``. The cleaned new rows, passed through ``keep``, go to
+    ``rows/batch=<id>`` and their ids to ``keys/batch=<id>``, both replaced
+    as a whole, so a batch that is redone after a failure writes the same
+    files again and reads only earlier batches' ids. Everything runs in the
+    JVM; the id table is read as one narrow column.
     """
 
-    def keep_first(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        best = None
-        for pdf in batches:
-            if state.exists or pdf.empty:
-                continue
-            row = pdf.loc[[pdf["ingest_seq"].idxmin()]]
-            if best is None or row["ingest_seq"].iloc[0] < best["ingest_seq"].iloc[0]:
-                best = row
-        if best is not None:
-            state.update((int(best["ingest_seq"].iloc[0]),))
-            yield best
-
-    return feed.groupBy("job_id").applyInPandasWithState(
-        keep_first, RAW_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        firsts = first_arrival(batch, "job_id", ["ingest_seq"])
+        seen = read_if_present(spark, f"{table_dir}/keys", KEYS_DDL)
+        if seen is not None:
+            earlier = seen.filter(F.col("batch") < batch_id).select(F.col("job_id").alias("seen_id"))
+            firsts = firsts.join(earlier, F.col("job_id").eqNullSafe(F.col("seen_id")), "left_anti")
+        rows_path = f"{table_dir}/rows/batch={batch_id}"
+        firsts.write.mode("overwrite").parquet(f"{table_dir}/staged/batch={batch_id}")
+        staged = spark.read.parquet(f"{table_dir}/staged/batch={batch_id}")
+        cleaned = derive_postings(staged)
+        (keep(cleaned) if keep else cleaned).write.mode("overwrite").parquet(rows_path)
+        staged.select("job_id").write.mode("overwrite").parquet(f"{table_dir}/keys/batch={batch_id}")
+
+    return write
+
+
+def read_first_arrivals(spark: SparkSession, table_dir: str, columns: Sequence[str]) -> DataFrame:
+    """The rows appended so far by :func:`first_arrivals_into`."""
+    return spark.read.parquet(f"{table_dir}/rows").select(*columns)
+
+
+def run_batches(
+    stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Run ``write`` on every micro-batch of ``stream`` with progress kept in ``checkpoint``."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
-def cleaned_first_arrivals(feed: DataFrame) -> DataFrame:
-    """The cleaned jobs rows of first arrivals, as the batch cleaning defines them."""
-    return derive_postings(first_arrivals(feed))
+def alert_filter(phrases: Sequence[str], location: str) -> Callable[[DataFrame], DataFrame]:
+    """Keep cleaned first arrivals of non-null ids that fit a phrase and the location."""
 
+    def keep(cleaned: DataFrame) -> DataFrame:
+        hit = (
+            F.col("job_id").isNotNull()
+            & phrase_match("title", phrases)
+            & F.coalesce(F.col("country").contains(location), F.lit(False))
+        )
+        return cleaned.filter(hit).select(*ALERT_COLUMNS)
 
-ALERT_COLUMNS = ["job_id", "title", "company", "city", "country", "posted_date", "ingest_seq"]
+    return keep
 
 
-def new_matches(feed: DataFrame, phrases: Sequence[str], location: str) -> DataFrame:
-    """First arrivals of non-null ids whose title fits a phrase and whose country contains ``location``."""
-    firsts = cleaned_first_arrivals(feed.filter(F.col("job_id").isNotNull()))
-    hit = phrase_match("title", phrases) & F.coalesce(F.col("country").contains(location), F.lit(False))
-    return firsts.filter(hit).select(*ALERT_COLUMNS)
+ALERT_COLUMNS = ["job_id", "title", "company", "city", "country", "posted_date", "ingest_seq"]
 
 
 def event_time(ts: str) -> F.Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hirescope.operators.cleaning import clean_jobs
 from hirescope.sources.tables import raw_postings
-from hirescope.schema import RAW_SCHEMA
+from hirescope.schema import CLEAN_COLUMNS, RAW_SCHEMA
 from hirescope.streaming import feed as fd
 
 
@@ -51,8 +51,9 @@ def test_stream_ingest_equals_batch_cleaning_after_restart(spark, data_root):
     raw = raw_postings(spark, os.path.join(data_root, "odd"))
     folder = split_feed(spark, raw, 4)
     out = tempfile.mkdtemp(prefix="hirescope-out-")
-    stream_in_two_goes(spark, folder, fd.cleaned_first_arrivals, fd.append_to, f"{out}/jobs", f"{out}/ckpt")
-    got = spark.read.parquet(f"{out}/jobs")
+    write = fd.first_arrivals_into(f"{out}/jobs")
+    stream_in_two_goes(spark, folder, lambda s: s, lambda s, _t, c: fd.run_batches(s, write, c), None, f"{out}/ckpt")
+    got = fd.read_first_arrivals(spark, f"{out}/jobs", CLEAN_COLUMNS)
     want = clean_jobs(raw)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
