@@ -93,7 +93,7 @@ def _stages(label_indexer: StringIndexer | None) -> list:
     ]
     if label_indexer is not None:
         stages.append(label_indexer)
-    stages.append(LogisticRegression(featuresCol="features", labelCol="y", maxIter=50, regParam=0.003, tol=1e-5))
+    stages.append(LogisticRegression(featuresCol="features", labelCol="y", maxIter=30, regParam=0.01, tol=1e-5))
     return stages
 
 

@@ -168,9 +168,9 @@ def markdown_report(jobs: DataFrame, as_of: datetime) -> DataFrame:
         (9, rp.job_table_lines(internships, order_listing)),
         (10, _fixed(spark, ["", "---", "", "## Hidden Gems (Low Competition)", "",
                      "These positions have at most 50 applicants.", ""])),
-        (11, rp.job_table_lines(low, rank_order)),
+        (11, rp.job_table_lines(low, rank_order, rank="rank")),
         (12, _fixed(spark, ["", "---", "", "## All Recent Opportunities", "", "Most recent positions across all categories:", ""])),
-        (13, rp.job_table_lines(top, rank_order)),
+        (13, rp.job_table_lines(top, rank_order, rank="rank")),
         (14, _fixed(spark, ["", "---", "", "*Generated by hirescope*", ""])),
     ]
     out = None
@@ -192,7 +192,7 @@ def write_report(report: DataFrame, path: str) -> None:
 def markdown_report_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Render and write the report over the cleaned jobs table; return its lines."""
     out = new_work_dir(spark, "report")
-    jobs = clean_jobs(tables.raw_postings(spark, source_dir))
+    jobs = sinks.replace_table(clean_jobs(tables.raw_postings(spark, source_dir)), f"{out}/jobs")
     report = markdown_report(jobs, datetime.now())
     stored = sinks.replace_table(report, f"{out}/lines")
     write_report(stored, f"{out}/report_md")
