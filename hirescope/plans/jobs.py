@@ -200,12 +200,18 @@ def markdown_report_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weekly_refresh(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
-    """The weekly job: back up, clean, replace the table, export, summarise and report.
+    """The weekly job over the folder's raw postings; see :func:`refresh_batch`."""
+    out = out or new_work_dir(spark, "weekly_refresh")
+    return refresh_batch(tables.raw_postings(spark, source_dir), out)
+
+
+def refresh_batch(raw: DataFrame, out: str, as_of: datetime | None = None) -> DataFrame:
+    """Back up the raw batch, clean it, replace the jobs table, export, summarise and report.
 
-    Returns the stored jobs table. Running it again replaces every output.
+    Returns the stored jobs table. Every output under ``out`` is replaced,
+    never appended, so a rerun leaves the same rows and a new batch leaves
+    only its own. An empty batch gives an empty table.
     """
-    out = out or new_work_dir(spark, "weekly_refresh")
-    raw = tables.raw_postings(spark, source_dir)
     sinks.backup_raw_json(raw, f"{out}/raw_backup")
     stored = sinks.replace_table(clean_jobs(raw), f"{out}/jobs")
     sinks.export_clean_csv(stored, f"{out}/jobs_csv")
@@ -213,7 +219,7 @@ def weekly_refresh(spark: SparkSession, source_dir: str, out: str | None = None)
     sinks.replace_table(agg.jobs_per_company(stored, 10), f"{out}/console/jobs_per_company")
     ratio = sinks.replace_table(agg.remote_ratio(stored), f"{out}/console/remote_ratio").first()
     log.info("weekly refresh: %s", ratio.asDict() if ratio else {})
-    write_report(markdown_report(stored, datetime.now()), f"{out}/report")
+    write_report(markdown_report(stored, as_of or datetime.now()), f"{out}/report")
     return stored
 
 
