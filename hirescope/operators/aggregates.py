@@ -211,7 +211,7 @@ def company_rank_by_country(jobs: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the counting queries, over a raw_postings view.
+# Check SQL (DuckDB) for the counting queries, over a raw_postings view.
 JOBS_PER_COUNTRY_SQL = with_jobs("""
 SELECT country, count(*) AS job_count FROM jobs GROUP BY country
 ORDER BY job_count DESC, country DESC NULLS LAST

@@ -99,7 +99,7 @@ def raw_columns() -> list[str]:
 def clean_jobs_sql(
     source: str = "raw_postings", key: str = "job_id", order: str = "ingest_seq", extra: str = "ingest_seq"
 ) -> str:
-    """Reference SQL (DuckDB) for cleaning ``source``: first row per ``key`` by ``order``."""
+    """Check SQL (DuckDB) for cleaning ``source``: first row per ``key`` by ``order``."""
     return f"""
 SELECT job_id, job_title AS title, company,
   CASE WHEN location IS NULL OR location = '' THEN NULL
@@ -123,11 +123,11 @@ FROM (
 """
 
 
-# Reference SQL (DuckDB) for the cleaned jobs table over a raw_postings view;
-# the other reference queries build on it as a common table expression.
+# Check SQL (DuckDB) for the cleaned jobs table over a raw_postings view;
+# the other check queries build on it as a common table expression.
 CLEAN_JOBS_SQL = clean_jobs_sql()
 
-# Reference SQL (DuckDB) for first-arrival deduplication of raw postings.
+# Check SQL (DuckDB) for first-arrival deduplication of raw postings.
 DEDUP_POSTINGS_SQL = """
 SELECT ingest_seq, run_id, scraped_at, job_id, job_title, company, location, work_type,
        posted_at, job_insights, applicant_count, job_url
@@ -139,7 +139,7 @@ FROM (
 
 
 def with_jobs(sql: str) -> str:
-    """Prefix a reference query with the cleaned jobs table as CTE ``jobs``."""
+    """Prefix a check query with the cleaned jobs table as CTE ``jobs``."""
     body = sql.strip()
     if body[:5].upper() == "WITH ":
         return f"WITH jobs AS ({CLEAN_JOBS_SQL}),\n{body[5:]}"

@@ -157,7 +157,7 @@ _LISTING_SQL_COLUMNS = (
     "title, company, city, country, posted_date, is_internship, is_remote, applicant_count, url"
 )
 
-# Reference SQL (DuckDB) for the listings, over a raw_postings view.
+# Check SQL (DuckDB) for the listings, over a raw_postings view.
 SEARCH_JOBS_PRODUCT_MANAGER_SQL = with_jobs("""
 SELECT title, company, city, country, posted_date FROM jobs
 WHERE translate(title, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')

@@ -77,7 +77,7 @@ _POSTED_SQL = (
     f"AS TIMESTAMP) END"
 )
 
-# Reference SQL (DuckDB) for the quality checks, over a raw_postings view.
+# Check SQL (DuckDB) for the quality checks, over a raw_postings view.
 VALIDATE_RAW_POSTINGS_SQL = f"""
 SELECT ingest_seq, job_id, problems FROM (
   SELECT ingest_seq, job_id, list_filter([

@@ -181,7 +181,7 @@ def jobs_history(raw: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the run views, over raw_postings and scrape_runs views.
+# Check SQL (DuckDB) for the run views, over raw_postings and scrape_runs views.
 RUN_YIELD_SQL = """
 WITH per_run AS (
   SELECT run_id, count(*) AS landed_rows, count(DISTINCT job_id) AS distinct_ids

@@ -77,7 +77,7 @@ def near_duplicate_titles(jobs: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): the same pairs by comparing every two titles of a company.
+# Check SQL (DuckDB): the same pairs by comparing every two titles of a company.
 NEAR_DUPLICATE_TITLES_SQL = with_jobs("""
 WITH t AS (
   SELECT DISTINCT company, title,

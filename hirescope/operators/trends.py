@@ -54,7 +54,7 @@ def country_daily_rolling(jobs: DataFrame, days: int = 7) -> DataFrame:
     return daily.select("country", "date", "posts", F.sum("posts").over(w).cast("long").alias("posts_7d"))
 
 
-# Reference SQL (DuckDB) for the time series, over a raw_postings view.
+# Check SQL (DuckDB) for the time series, over a raw_postings view.
 WEEKLY_COUNTRY_TREND_SQL = with_jobs("""
 WITH w AS (
   SELECT CAST(date_trunc('week', posted_date) AS DATE) AS week_start, country, count(*) AS postings,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.operators import aggregates as agg
+from hirescope.operators import insights as ins
 from hirescope.operators import listings as lst
 from hirescope.operators import quality as qa
 from hirescope.operators import report as rp
@@ -204,3 +205,7 @@ def company_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def near_duplicate_titles(spark: SparkSession, source_dir: str) -> DataFrame:
     return sim.near_duplicate_titles(jobs(spark, source_dir), 0.8)
+
+
+def salary_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ins.salary_ranges(tables.raw_postings(spark, source_dir))

@@ -160,7 +160,7 @@ def replace_each_batch(stream: DataFrame, path: str, checkpoint: str, available_
     return writer.start()
 
 
-# Reference SQL (DuckDB) for the final results of the streams, over raw_postings
+# Check SQL (DuckDB) for the final results of the streams, over raw_postings
 # and search_phrases views.
 HOURLY_ARRIVALS_SQL = """
 SELECT date_trunc('hour', scraped_at) AS window_start,

@@ -209,3 +209,18 @@ def test_numeric_applicants_compare_as_numbers(spark):
         "applicant_count", F.regexp_extract("applicant_count", "^([0-9]+)", 1).try_cast("long")
     )
     assert all(r["applicant_count"] <= 50 for r in lst.low_competition(jobs, 50, 15).collect())
+
+
+def test_pay_labels_become_monthly_ranges(spark):
+    from hirescope.operators.insights import parse_pay, pay_label
+
+    # Invented insight lists with the pay label in different places.
+    df = spark.createDataFrame(
+        [(["On-site", "€900/month - €1,400/month"],), (["€45K/yr - €60K/yr", "Full-time"],),
+         (["€18/hr"],), (["CHF 2,500/month"],), (["Internship"],), (None,)],
+        "job_insights array<string>",
+    )
+    got = [tuple(r["p"]) if r["p"]["low_monthly"] is not None else None
+           for r in df.select(parse_pay(pay_label("job_insights")).alias("p")).collect()]
+    assert got == [("€", 900.0, 1400.0), ("€", 3750.0, 5000.0), ("€", 2880.0, 2880.0),
+                   ("CHF", 2500.0, 2500.0), None, None]
