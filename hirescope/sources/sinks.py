@@ -17,7 +17,8 @@ JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 # CSV text conventions of the export: fields quoted only when they hold a
 # comma, quote or line break, inner quotes doubled, white space kept, null
-# and empty text both written as nothing.
+# and empty text both written as nothing. The comment marker is set to NUL
+# so that a field starting with "#" is not quoted.
 CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
@@ -30,6 +31,7 @@ CSV_OPTIONS = {
     "emptyValue": "",
     "encoding": "UTF-8",
     "lineSep": "\n",
+    "comment": "\u0000",
 }
 
 CSV_COLUMNS = [c for c in CLEAN_COLUMNS if c != "ingest_seq"]

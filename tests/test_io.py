@@ -42,6 +42,7 @@ def test_csv_export_follows_text_conventions(spark):
     rows = [
         (1, "1", 'Sales, "Senior"', "Acme ", "Köln, NRW, Germany", None, "2024-01-02 03:04:05", ["A"], None, ""),
         (2, "2", "line\nbreak", None, None, "Remote", "bad", [], "5 applicants", "u"),
+        (3, "3", "#1 Sales", "a\rb", "Paris", None, None, None, None, None),
     ]
     raw = spark.createDataFrame(
         rows,
@@ -52,7 +53,8 @@ def test_csv_export_follows_text_conventions(spark):
     lines = {r["ingest_seq"]: r["line"] for r in sinks.export_clean_csv(clean_jobs(raw), out).collect()}
     assert lines[1] == '1,"Sales, ""Senior""",Acme ,Köln,Germany,2024-01-02 03:04:05,A,False,False,,'
     assert lines[2] == '2,"line\nbreak",,,,,,False,True,5 applicants,u'
-    text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(f"{out}/part-*.csv")))
+    assert lines[3] == '3,#1 Sales,"a\rb",Paris,Paris,,,False,False,,'
+    text = "".join(open(p, encoding="utf-8", newline="").read() for p in sorted(glob.glob(f"{out}/part-*.csv")))
     header = ",".join(sinks.CSV_COLUMNS)
     for path in glob.glob(f"{out}/part-*.csv"):
         with open(path, encoding="utf-8") as fh:
