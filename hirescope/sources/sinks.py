@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirescope.operators.cleaning import with_jobs
 from hirescope.schema import CLEAN_COLUMNS, RAW_SCHEMA
 
 # Microsecond timestamps without zone in JSON Lines backups.
@@ -123,3 +124,28 @@ def run_sql(spark: SparkSession, jobs: DataFrame, query: str, args: dict | None
     """
     jobs.createOrReplaceTempView("jobs")
     return spark.sql(query, args or {})
+
+
+def _csv_cell_sql(expr: str) -> str:
+    return (
+        f"CASE WHEN ({expr}) IS NULL THEN '' "
+        f"WHEN regexp_matches({expr}, '[,\"\\r\\n]') THEN '\"' || replace({expr}, '\"', '\"\"') || '\"' "
+        f"ELSE {expr} END"
+    )
+
+
+# Check SQL (DuckDB) for the CSV export lines, over a raw_postings view.
+EXPORT_CLEAN_CSV_SQL = with_jobs(
+    "SELECT ingest_seq, "
+    + " || ',' || ".join(
+        _csv_cell_sql(e)
+        for e in [
+            "job_id", "title", "company", "city", "country",
+            "strftime(posted_date, '%Y-%m-%d %H:%M:%S')", "employment_type",
+            "CASE WHEN is_internship THEN 'True' ELSE 'False' END",
+            "CASE WHEN is_remote THEN 'True' ELSE 'False' END",
+            "applicant_count", "url",
+        ]
+    )
+    + " AS line FROM jobs"
+)
