@@ -18,7 +18,7 @@ from hirescope.operators import listings as lst
 from hirescope.operators import quality as qa
 from hirescope.operators import report as rp
 from hirescope.operators import runs as rn
-from hirescope.operators.cleaning import clean_jobs, derive_postings, first_arrival
+from hirescope.operators.cleaning import clean_jobs, clean_jobs_sql, derive_postings, first_arrival
 from hirescope.schema import CLEAN_COLUMNS
 from hirescope.session import new_work_dir
 from hirescope.sources import jobs_store, sinks, tables
@@ -137,6 +137,15 @@ def refresh_from_json(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored
 
 
+# Check SQL (DuckDB) for the jobs table built from landed files, over a raw_batches view.
+REFRESH_FROM_JSON_SQL = clean_jobs_sql(
+    f"({jb.INGEST_JSON_BATCHES_SQL.replace('EXCLUDE (landed_at)', '')})",
+    "job_id",
+    "landed_at, batch_id, position",
+    "batch_id, position",
+)
+
+
 def markdown_report(jobs: DataFrame, as_of: datetime) -> DataFrame:
     """All report sections as ``section, line_no, line``; order by both to read it.
 

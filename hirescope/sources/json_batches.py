@@ -122,3 +122,26 @@ def chunk_size_for(batches: DataFrame, chunks: int) -> int:
     """Files per chunk that split the current batches into about ``chunks`` chunks."""
     n = batches.count()
     return max(1, math.ceil(n / max(1, chunks)))
+
+
+# Check SQL (DuckDB) for the rows parsed from landed files, over a raw_batches view.
+_ELEMENTS_SQL = """
+WITH b AS (SELECT batch_id, landed_at, regexp_replace(body, '^\\x{FEFF}', '') AS t FROM raw_batches),
+ok AS (SELECT * FROM b WHERE json_valid(t) AND json_type(t) = 'ARRAY'),
+e AS (SELECT batch_id, landed_at, t, unnest(range(CAST(json_array_length(t) AS BIGINT))) AS i FROM ok),
+o AS (SELECT batch_id, landed_at, CAST(i AS INTEGER) AS position, json_extract(t, '$[' || i || ']') AS o FROM e)
+SELECT batch_id, position,
+       json_extract_string(o, '$.job_id') AS job_id,
+       json_extract_string(o, '$.job_title') AS job_title,
+       json_extract_string(o, '$.company') AS company,
+       json_extract_string(o, '$.location') AS location,
+       json_extract_string(o, '$.work_type') AS work_type,
+       json_extract_string(o, '$.posted_at') AS posted_at,
+       from_json(json_extract(o, '$.job_insights'), '["VARCHAR"]') AS job_insights,
+       json_extract_string(o, '$.applicant_count') AS applicant_count,
+       json_extract_string(o, '$.job_url') AS job_url,
+       landed_at
+FROM o
+"""
+
+INGEST_JSON_BATCHES_SQL = f"SELECT * EXCLUDE (landed_at) FROM ({_ELEMENTS_SQL})"
