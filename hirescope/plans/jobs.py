@@ -29,13 +29,6 @@ log = logging.getLogger(__name__)
 # Columns of the jobs table built from landed JSON files.
 JSON_JOBS_COLUMNS = [c for c in CLEAN_COLUMNS if c != "ingest_seq"] + ["batch_id", "position"]
 
-REPORT_TITLE = "# Product Manager & Technical Sales Internship Opportunities"
-REPORT_INTRO = (
-    "This report presents current internship and entry-level opportunities in Product Management "
-    "and Technical Sales roles."
-)
-
-
 def backup_raw_json(spark: SparkSession, source_dir: str) -> DataFrame:
     """Back up raw postings as JSON Lines and return the backup read back."""
     out = new_work_dir(spark, "raw_backup")
@@ -146,65 +139,13 @@ REFRESH_FROM_JSON_SQL = clean_jobs_sql(
 )
 
 
-def markdown_report(jobs: DataFrame, as_of: datetime) -> DataFrame:
-    """All report sections as ``section, line_no, line``; order by both to read it.
-
-    Statistics, countries, top companies, every internship, the
-    low-competition listing and the newest openings, each built by Spark.
-    """
-    order_listing = [F.desc_nulls_last("posted_date"), F.asc("ingest_seq")]
-    internships = jobs.filter("is_internship")
-    low = lst.low_competition(jobs, 50, 15)
-    top = lst.top_opportunities(jobs, 20)
-    rank_order = [F.asc("rank")]
-    n_internships = internships.agg(F.count(F.lit(1)).alias("n"))
-    spark = jobs.sparkSession
-    parts = [
-        (0, _fixed(spark, [REPORT_TITLE, "", f"> Last updated: {as_of.strftime('%Y-%m-%d %H:%M')}", "", REPORT_INTRO, ""])),
-        (1, _fixed(spark, ["---", "", "## Quick Statistics", ""])),
-        (2, rp.stats_lines(agg.summary_stats(jobs))),
-        (3, _fixed(spark, ["", "---", "", "## Opportunities by Country", ""])),
-        (4, rp.country_lines(agg.country_breakdown(jobs))),
-        (5, _fixed(spark, ["", "---", "", "## Top Hiring Companies", ""])),
-        (6, rp.company_lines(agg.top_companies(jobs, 10))),
-        (7, _fixed(spark, ["", "---", "", "## Internship Positions", ""])),
-        (8, n_internships.select(
-            F.lit(1).cast("long").alias("line_no"),
-            F.when(F.col("n") > 0, F.concat(F.lit("Found **"), F.col("n").cast("string"), F.lit(" internship positions**:")))
-            .otherwise(F.lit("*No explicit internship positions found.*"))
-            .alias("line"),
-        )),
-        (9, rp.job_table_lines(internships, order_listing)),
-        (10, _fixed(spark, ["", "---", "", "## Hidden Gems (Low Competition)", "",
-                     "These positions have at most 50 applicants.", ""])),
-        (11, rp.job_table_lines(low, rank_order, rank="rank")),
-        (12, _fixed(spark, ["", "---", "", "## All Recent Opportunities", "", "Most recent positions across all categories:", ""])),
-        (13, rp.job_table_lines(top, rank_order, rank="rank")),
-        (14, _fixed(spark, ["", "---", "", "*Generated by hirescope*", ""])),
-    ]
-    out = None
-    for section, lines in parts:
-        tagged = lines.select(F.lit(section).alias("section"), "line_no", "line")
-        out = tagged if out is None else out.unionByName(tagged)
-    return out if out is not None else spark.createDataFrame([], "section int, line_no long, line string")
-
-
-def _fixed(spark: SparkSession, lines: list[str]) -> DataFrame:
-    return spark.createDataFrame([(i + 1, t) for i, t in enumerate(lines)], "line_no long, line string")
-
-
-def write_report(report: DataFrame, path: str) -> None:
-    """Write the report as UTF-8 text, lines in order across ordered part files."""
-    report.orderBy("section", "line_no").select("line").write.mode("overwrite").text(path)
-
-
 def markdown_report_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Render and write the report over the cleaned jobs table; return its lines."""
     out = new_work_dir(spark, "report")
     jobs = sinks.replace_table(clean_jobs(tables.raw_postings(spark, source_dir)), f"{out}/jobs")
-    report = markdown_report(jobs, datetime.now())
+    report = rp.markdown_report(jobs, datetime.now())
     stored = sinks.replace_table(report, f"{out}/lines")
-    write_report(stored, f"{out}/report_md")
+    sinks.write_report(stored, f"{out}/report_md")
     return stored
 
 
@@ -228,7 +169,7 @@ def refresh_batch(raw: DataFrame, out: str, as_of: datetime | None = None) -> Da
     sinks.replace_table(agg.jobs_per_company(stored, 10), f"{out}/console/jobs_per_company")
     ratio = sinks.replace_table(agg.remote_ratio(stored), f"{out}/console/remote_ratio").first()
     log.info("weekly refresh: %s", ratio.asDict() if ratio else {})
-    write_report(markdown_report(stored, as_of or datetime.now()), f"{out}/report")
+    sinks.write_report(rp.markdown_report(stored, as_of or datetime.now()), f"{out}/report")
     return stored
 
 
