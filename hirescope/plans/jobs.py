@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.operators import aggregates as agg
-from hirescope.operators import listings as lst
 from hirescope.operators import quality as qa
 from hirescope.operators import report as rp
 from hirescope.operators import runs as rn
