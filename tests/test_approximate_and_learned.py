@@ -143,3 +143,20 @@ def test_summary_stats_scans_raw_once(spark, data_root):
 def test_top_per_country_limits_before_shuffle(jobs):
     plan = plan_of(agg.company_rank_by_country(jobs, 10))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_scrape_latency_quantiles_within_rank_error(spark, data_root):
+    from hirescope.functions.columns import extract_country, parse_posted_date
+
+    raw = raw_postings(spark, os.path.join(data_root, "sf0.01"))
+    hours = F.timestamp_diff("MICROSECOND", parse_posted_date("posted_at"), F.col("scraped_at")) / 3.6e9
+    vals = {}
+    for r in raw.select(extract_country("location").alias("c"), hours.alias("h")).collect():
+        if r["h"] is not None:
+            vals.setdefault(r["c"], []).append(r["h"])
+    rows = sk.scrape_latency_quantiles(raw).collect()
+    assert {r["country"] for r in rows} == set(vals)
+    for r in rows:
+        v = vals[r["country"]]
+        assert r["row_count"] == len(v)
+        assert _rank_ok(v, r["p50_hours"], 0.5) and _rank_ok(v, r["p90_hours"], 0.9), r["country"]
