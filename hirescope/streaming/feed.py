@@ -69,7 +69,7 @@ def first_arrivals_into(
     ``rows/batch=<id>`` and their ids to ``keys/batch=<id>``, both replaced
     as a whole, so a batch that is redone after a failure writes the same
     files again and reads only earlier batches' ids. Everything runs in the
-    JVM; the id table is read as one narrow column.
+    JVM; the id table is read as one narrow column and is not shuffled.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -77,7 +77,15 @@ def first_arrivals_into(
         firsts = first_arrival(batch, "job_id", ["ingest_seq"])
         seen = read_if_present(spark, f"{table_dir}/keys", KEYS_DDL)
         if seen is not None:
-            earlier = seen.filter(F.col("batch") < batch_id).select(F.col("job_id").alias("seen_id"))
+            # Narrow the id table to this batch's ids first: the batch side is
+            # small, so adaptive execution can broadcast it after measuring it,
+            # and the growing id table is scanned but never shuffled.
+            batch_ids = firsts.select(F.col("job_id").alias("batch_id_key"))
+            earlier = (
+                seen.filter(F.col("batch") < batch_id)
+                .join(batch_ids, F.col("job_id").eqNullSafe(F.col("batch_id_key")), "left_semi")
+                .select(F.col("job_id").alias("seen_id"))
+            )
             firsts = firsts.join(earlier, F.col("job_id").eqNullSafe(F.col("seen_id")), "left_anti")
         rows_path = f"{table_dir}/rows/batch={batch_id}"
         firsts.write.mode("overwrite").parquet(f"{table_dir}/staged/batch={batch_id}")
