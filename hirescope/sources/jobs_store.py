@@ -60,7 +60,15 @@ def merge_runs(
     if chosen.limit(1).count() == 0:
         return jobs_of(state) if state is not None else None
     contributions = run_contributions(raw.join(chosen, "run_id", "left_semi"), runs)
-    merged = merge_contributions(state, contributions).select(*MERGE_STATE_COLUMNS)
+    if state is None:
+        merged = merge_contributions(None, contributions).select(*MERGE_STATE_COLUMNS)
+    else:
+        # Only ids the new runs touch are re-aggregated; the rest of the state
+        # is copied through without a shuffle.
+        new_ids = contributions.select("job_id").distinct()
+        touched = state.join(new_ids, "job_id", "left_semi")
+        untouched = state.join(new_ids, "job_id", "left_anti").select(*MERGE_STATE_COLUMNS)
+        merged = merge_contributions(touched, contributions).select(*MERGE_STATE_COLUMNS).unionByName(untouched)
     merged.write.mode("overwrite").parquet(f"{store_dir}/v={version + 1}")
     chosen.select("run_id", F.lit(version + 1).alias("version")).write.mode("append").parquet(f"{store_dir}/applied")
     return jobs_of(spark.read.parquet(f"{store_dir}/v={version + 1}"))
