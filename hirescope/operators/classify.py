@@ -97,7 +97,7 @@ def _stages(label_indexer: StringIndexer | None) -> list:
     return stages
 
 
-def _holdout(df: DataFrame) -> F.Column:
+def _holdout() -> F.Column:
     return F.pmod(F.xxhash64("job_id"), F.lit(HOLDOUT_BUCKETS)) == 0
 
 
@@ -106,19 +106,19 @@ def train(jobs: DataFrame, labels: DataFrame, categorical: bool) -> Trained:
     checkpoint_root(jobs.sparkSession)
     data = features(jobs).join(labels, "job_id")
     if categorical:
-        indexer = StringIndexer(inputCol="label", outputCol="y", stringOrderType="alphabetAsc")
+        # A held-out label never seen in training gets its own index and counts as a miss.
+        indexer = StringIndexer(inputCol="label", outputCol="y", stringOrderType="alphabetAsc", handleInvalid="keep")
     else:
         data = data.withColumn("y", F.col("label").cast("double"))
         indexer = None
-    held = _holdout(data)
+    held = _holdout()
     training = data.filter(~held).checkpoint(eager=True)
     rows = training.count()
     training = training.coalesce(max(1, math.ceil(rows / ROWS_PER_TRAINING_PARTITION)))
     model = Pipeline(stages=_stages(indexer)).fit(training)
     judged = model.transform(data.filter(held))
-    truth = "y"
     score = judged.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == F.col(truth)).alias("hits")
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == F.col("y")).alias("hits")
     ).first()
     n = int(score["n"] or 0)
     return Trained(model, (score["hits"] / n) if n else float("nan"), n)
