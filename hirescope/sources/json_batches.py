@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -145,3 +145,27 @@ FROM o
 """
 
 INGEST_JSON_BATCHES_SQL = f"SELECT * EXCLUDE (landed_at) FROM ({_ELEMENTS_SQL})"
+
+
+def read_json_array_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """``(rows, quarantine)`` from JSON array files under ``path``, one file per task.
+
+    Each file becomes one landed batch: batch_id is the file's rank in sorted
+    path order, and ``ingest_seq`` is ``batch_id * 2**32 + position``, a stable
+    arrival order that does not depend on how Spark splits the work. The
+    rank is numbered over the file list, one row per file, not over postings.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("file_name"), F.col("value").alias("body")
+    )
+    ranked = files.withColumn("batch_id", F.dense_rank().over(Window.orderBy("file_name")).cast("long"))
+    batches = ranked.select(
+        "batch_id",
+        F.lit(None).cast("long").alias("run_id"),
+        "file_name",
+        F.lit(None).cast("timestamp_ntz").alias("landed_at"),
+        "body",
+    )
+    rows, quarantine = ingest_json_batches(batches)
+    seq = (F.col("batch_id") * F.lit(1 << 32) + F.col("position")).alias("ingest_seq")
+    return rows.select(seq, *[c for c in rows.columns if c not in ("run_id", "landed_at")]), quarantine

@@ -122,6 +122,26 @@ def write_report(report: DataFrame, path: str) -> None:
     report.orderBy("section", "line_no").select("line").write.mode("overwrite").text(path)
 
 
+JOBS_TABLE_DDL = """
+CREATE TABLE IF NOT EXISTS {name} (
+  job_id STRING, title STRING, company STRING, city STRING, country STRING,
+  posted_date TIMESTAMP_NTZ, employment_type STRING, is_internship BOOLEAN, is_remote BOOLEAN,
+  applicant_count STRING, url STRING, ingest_seq BIGINT,
+  created_at TIMESTAMP DEFAULT current_timestamp()
+) USING parquet
+"""
+
+
+def create_jobs_table(spark: SparkSession, name: str = "jobs") -> None:
+    """Create the empty catalog table for cleaned postings if it is not there yet.
+
+    ``created_at`` is filled at load time when an insert leaves it out. Loads
+    with :func:`replace_table` replace files instead; this table is for users
+    who keep the jobs in the session's catalog.
+    """
+    spark.sql(JOBS_TABLE_DDL.format(name=name))
+
+
 def run_sql(spark: SparkSession, jobs: DataFrame, query: str, args: dict | None = None) -> DataFrame:
     """Run a user's SQL over the jobs table, visible as the view ``jobs``.
 

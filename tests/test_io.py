@@ -162,3 +162,27 @@ def test_run_sql_takes_parameters(spark, data_root):
     jobs = clean_jobs(raw_postings(spark, os.path.join(data_root, "sf0.001")))
     out = sinks.run_sql(spark, jobs, "SELECT count(*) AS n FROM jobs WHERE country = :c", {"c": "Germany's"})
     assert out.first()["n"] == 0
+
+
+def test_json_array_files_get_stable_arrival_order(spark):
+    folder = fresh_dir()
+    # Invented landed files: one array, one truncated body.
+    with open(os.path.join(folder, "a.json"), "w", encoding="utf-8") as fh:
+        fh.write(json.dumps([{"job_id": "1"}, {"job_id": "2", "applicant_count": 7}], indent=2))
+    with open(os.path.join(folder, "b.json"), "w", encoding="utf-8") as fh:
+        fh.write('[{"job_id": "3"')
+    rows, quarantine = jb.read_json_array_files(spark, folder)
+    got = sorted((r["ingest_seq"], r["job_id"], r["applicant_count"]) for r in rows.collect())
+    assert got == [((1 << 32), "1", None), ((1 << 32) + 1, "2", "7")]
+    assert [r["batch_id"] for r in quarantine.collect()] == [2]
+
+
+def test_jobs_table_is_created_once_with_load_time_default(spark):
+    name = "jobs_ddl_check"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    sinks.create_jobs_table(spark, name)
+    sinks.create_jobs_table(spark, name)
+    spark.sql(f"INSERT INTO {name} (job_id, title, ingest_seq) VALUES ('1', 't', 1)")
+    row = spark.table(name).first()
+    assert row["job_id"] == "1" and row["created_at"] is not None
+    spark.sql(f"DROP TABLE {name}")
