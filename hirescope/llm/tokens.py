@@ -18,7 +18,7 @@ from hirescope.llm.words import Words, split_words, sum_by_text
 
 VOCABULARY = "word_bpe_49k.json"
 #: Words remembered in a Python worker before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -66,16 +66,41 @@ class WordEncoder:
 
     def __call__(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of each text followed by the id ``end``, and where each text starts (and the last ends)."""
-        ids, counts = self.encode_words(split_words(texts))
+        ids, counts = self.encode_words(split_words(texts, marks=True))
         ends = np.cumsum(counts)
         return np.insert(ids, ends, np.uint32(end)), np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
 
 
+def _byte_characters() -> dict[int, int]:
+    """The character that byte-level BPE writes for each byte: itself where visible, else the next from 256."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: b for b in visible} | {b: 256 + i for i, b in enumerate(hidden)}
+
+
+#: Lower-case letters that no normalisation changes and that never part a word.
+PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(map(chr, [*range(0xDF, 0xF7), *range(0xF8, 0x100)]))
+
+
 @lru_cache(maxsize=1)
 def encoder(path: str) -> WordEncoder:
-    """The encoder of this Python process for a ``tokenizers`` file, kept from task to task."""
+    """The encoder of this Python process for a ``tokenizers`` file, kept from task to task.
+
+    Words of plain letters go straight to the merges, past the normaliser and the
+    splitter, which would leave them as they are and take most of the time.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return WordEncoder(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    merges, characters = tokenizer.model, _byte_characters()
+
+    def encode(words: list[str]) -> list[list[int]]:
+        plain = [not w.strip(PLAIN_LETTERS) for w in words]
+        rest = iter(tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
+        return [
+            [t.id for t in merges.tokenize(w if w.isascii() else w.encode().decode("latin-1").translate(characters))] if p else next(rest).ids
+            for w, p in zip(words, plain)
+        ]
+
+    return WordEncoder(encode)

@@ -48,21 +48,44 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = SL
             yield batch.slice(a, b - a)
 
 
-def split_words(texts: pa.Array, lower: bool = True) -> Words:
-    """Split texts into words; ``lower`` folds A-Z, and only these, first."""
+def _byte_table(members: bytes) -> np.ndarray:
+    table = np.zeros(256, bool)
+    table[list(members)] = True
+    return table
+
+
+_SPACE = _byte_table(b" \t\n\v\f\r")
+_ALNUM = _byte_table(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
+_MARKS = _byte_table(b".,;:!?%$&*#)")
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
+
+def split_words(texts: pa.LargeStringArray, lower: bool = True, marks: bool = False) -> Words:
+    """Split texts into words; ``lower`` folds A-Z, and only these, first.
+
+    With ``marks``, a punctuation mark after an ASCII letter or digit starts a new
+    word, for uses that take "word" and "word," apart anyway.
+    """
+    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
+    bounds = bounds - bounds[0]
     if lower:
-        texts = pc.ascii_lower(texts)
-    lists = pc.ascii_split_whitespace(texts)
-    coded = lists.flatten().dictionary_encode()
-    codes = coded.indices.to_numpy(zero_copy_only=False)
-    ends = lists.offsets.to_numpy()
-    ends = ends - ends[0]
-    blank = pc.index(coded.dictionary, pa.scalar("", coded.dictionary.type)).as_py()
-    if blank >= 0:  # before a leading or after a trailing space
-        real = codes != blank
-        ends = np.concatenate([[0], np.cumsum(real)])[ends]
-        codes = codes[real]
-    return Words(codes, coded.dictionary, np.diff(ends))
+        raw = _LOWER[raw]
+    inside = ~_SPACE[raw]
+    cut = np.zeros(len(raw) + 1, bool)  # where a word may start though the byte before is no space
+    cut[bounds] = True
+    if marks:
+        cut[1:-1] |= _MARKS[raw[1:]] & _ALNUM[raw[:-1]]
+    edge = np.ones(len(raw) + 1, bool)
+    edge[1:-1] = cut[1:-1] | ~inside[:-1]
+    starts = np.flatnonzero(inside & edge[:-1])
+    edge[:-1] = cut[:-1]
+    edge[:-1] |= ~inside
+    ends = np.flatnonzero(inside & edge[1:]) + 1
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(raw[inside]))
+    coded = words.dictionary_encode()
+    return Words(coded.indices.to_numpy(), coded.dictionary, np.diff(np.searchsorted(starts, bounds)))
 
 
 def hash_words(distinct: pa.Array) -> np.ndarray:
