@@ -4,7 +4,8 @@ A record file is a row of frames. Each frame holds one document:
 
     uint64  payload bytes
     uint32  masked crc32 of the eight length bytes
-    payload int64 document id (the smallest int64 for null), then its ids as uint32
+    payload int64 document id (the smallest int64 for null), uint8 bytes per token
+            id (2, or 4 if an id needs them), then the ids
     uint32  masked crc32 of the payload
 
 All numbers are little-endian; a crc is masked by rotating it right by 15 bits
@@ -27,6 +28,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,7 +39,6 @@ from hirescope.session import new_work_dir, table_path
 
 END_ID = 2
 NO_ID = np.iinfo(np.int64).min
-FRAME_BYTES = 16  # around each payload
 
 
 def masked(crc: int) -> int:
@@ -46,7 +47,8 @@ def masked(crc: int) -> int:
 
 def frame(doc_id: int | None, ids: np.ndarray) -> bytes:
     """One record."""
-    payload = np.int64(NO_ID if doc_id is None else doc_id).astype("<i8").tobytes() + ids.astype("<u4").tobytes()
+    width = 4 if ids.max(initial=0) >> 16 else 2
+    payload = np.int64(NO_ID if doc_id is None else doc_id).astype("<i8").tobytes() + bytes([width]) + ids.astype(f"<u{width}").tobytes()
     size = len(payload).to_bytes(8, "little")
     sums = (masked(zlib.crc32(x)).to_bytes(4, "little") for x in (size, payload))
     return b"".join([size, next(sums), payload, next(sums)])
@@ -64,12 +66,12 @@ def read_frame(file: pa.NativeFile) -> tuple[int | None, np.ndarray] | None:
     if len(payload) < size or masked(zlib.crc32(payload)) != int.from_bytes(crc, "little"):
         raise ValueError("a record's payload is damaged")
     doc_id = int(np.frombuffer(payload, "<i8", 1)[0])
-    return None if doc_id == NO_ID else doc_id, np.frombuffer(payload, "<u4", offset=8)
+    return None if doc_id == NO_ID else doc_id, np.frombuffer(payload, f"<u{payload[8]}", offset=9).astype("<u4")
 
 
 def record_at(path: str, position: int) -> tuple[int | None, np.ndarray]:
     """The record at a position of a record file, found through its index."""
-    store, name = pa.fs.FileSystem.from_uri(path)
+    store, name = fs.FileSystem.from_uri(path)
     with store.open_input_file(f"{name}.index") as index:
         index.seek(16 * position)
         offset = int(np.frombuffer(index.read(16), "<i8")[0])
@@ -87,8 +89,6 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str | None = None, en
     vocabulary = tokenizer or vocabulary_path()
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs
-
         part, path = TaskContext.get().partitionId(), f"{folder}/records/{uuid.uuid4().hex}.bin"
         parts = slices(batches)
         first = next(parts, None)
@@ -116,8 +116,6 @@ def read_records(files: DataFrame) -> DataFrame:
     """Per document of the listed files: ids before it, its number of ids and their crc32."""
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs
-
         for path, start in ((r["path"], r["start"]) for b in batches for r in b.to_pylist()):
             store, name = fs.FileSystem.from_uri(path)
             rows = []
@@ -130,7 +128,7 @@ def read_records(files: DataFrame) -> DataFrame:
 
     # One row per file, so a single window over them stays small.
     starts = files.withColumn("start", F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens"))
-    spread = starts.select("part", "path", "start").repartition(F.col("part"))
+    spread = starts.select("part", "path", "start").repartition(max(1, files.count()), "part")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
