@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 #: Bytes of text taken at once; one longer text is taken alone.
 SLICE_BYTES = 4 << 20
+SLICE_ROWS = 50_000
 
 
 class Words(NamedTuple):
@@ -42,7 +43,7 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = SL
         if not batch.num_rows:
             continue
         lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(lengths, dtype=np.int64) // size
+        group = np.cumsum(lengths, dtype=np.int64) // size + np.arange(batch.num_rows) // SLICE_ROWS
         edges = [0, *(np.flatnonzero(np.diff(group)) + 1), batch.num_rows]
         for a, b in zip(edges, edges[1:]):
             yield batch.slice(a, b - a)
