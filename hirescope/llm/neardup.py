@@ -27,7 +27,7 @@ from hirescope.llm.components import connected_components
 from hirescope.llm.words import hash_words, map_texts, split_words, texts_of
 from hirescope.session import new_work_dir, table_path
 
-TREES = 24
+TREES = 40
 DEPTH = 6
 MIN_DEPTH = 4
 SHINGLE_WORDS = 5
@@ -103,8 +103,8 @@ def neighbours(nodes: DataFrame) -> DataFrame:
     prefix = F.substring("path", 1, 2 * MIN_DEPTH)
     rows = nodes.select("node", "n_shingles", "signature", trees.alias("tree")).select("node", "n_shingles", "tree", branch.alias("path"))
     order = Window.partitionBy("tree", prefix).orderBy("path", "node")
-    next_two = [F.lead(F.struct("node", "n_shingles"), distance).over(order) for distance in (1, 2)]
-    near = rows.withColumn("near", F.array(*next_two))
+    following = [F.lead(F.struct("node", "n_shingles"), distance).over(order) for distance in (1, 2, 3)]
+    near = rows.withColumn("near", F.array(*following))
     found = near.select("node", "n_shingles", F.explode("near").alias("other")).where("other IS NOT NULL")
     sizes = F.least("n_shingles", "other.n_shingles") * 100 >= F.greatest("n_shingles", "other.n_shingles") * MIN_PERCENT
     return found.where(sizes).select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
