@@ -142,16 +142,20 @@ def phrase_match(title: str | Column, phrases: Iterable[str]) -> Column:
     Null titles never match. A phrase with no words matches nothing.
     """
     lowered = F.lower(_c(title))
-    cond = None
-    for phrase in phrases:
-        words = phrase_words(phrase)
-        if not words:
-            continue
-        term = None
-        for w in words:
-            t = lowered.contains(w)
-            term = t if term is None else (term & t)
-        cond = term if cond is None else (cond | term)
-    if cond is None:
+    wanted = [words for words in map(phrase_words, phrases) if words]
+    if not wanted:
         return F.lit(False)
-    return F.coalesce(cond, F.lit(False))
+    lists = F.array(*[F.array(*map(F.lit, words)) for words in wanted])
+    return F.coalesce(F.exists(lists, lambda words: has_all_words(lowered, words)), F.lit(False))
+
+
+def has_all_words(lowered: Column, words: Column) -> Column:
+    """True when a text contains every element of an array of words."""
+    return F.forall(words, lambda word: F.contains(lowered, word))
+
+
+def elapsed_micros(start: Column, end: Column) -> Column:
+    """Microseconds between two zone-less times, whatever the session's time zone."""
+    gap = end - start
+    days, hours, minutes = (F.extract(F.lit(unit), gap).cast("long") for unit in ("DAY", "HOUR", "MINUTE"))
+    return ((days * 24 + hours) * 60 + minutes) * 60_000_000 + (F.extract(F.lit("SECOND"), gap) * 1_000_000).cast("long")

@@ -26,7 +26,7 @@ from hirescope.session import checkpoint_root
 
 WORD_PATTERN = r"[^\p{L}\p{Nd}]+"
 HASH_FEATURES = 1 << 14
-HOLDOUT_BUCKETS = 5
+HOLDOUT_BUCKETS = 4
 # Labeled rows per training partition: each L-BFGS step is one Spark job, so
 # a small labeled set trains fastest in few tasks and a large one spreads out.
 ROWS_PER_TRAINING_PARTITION = 100_000

@@ -17,32 +17,21 @@ from hirescope.functions.columns import (
     ascii_lower,
     like_literal_backslash,
     parse_applicants,
+    has_all_words,
     phrase_match,
+    phrase_words,
 )
 from hirescope.operators.cleaning import with_jobs
 from hirescope.operators.common import ranked_top
 from hirescope.schema import LISTING_COLUMNS
 
-# Largest search profile turned into one filter expression; the profile is
-# configuration, so exceeding this means the wrong table was passed.
-MAX_PROFILE_PHRASES = 1000
-
-
 def active_phrases(search_phrases: DataFrame) -> list[tuple[int, str]]:
     """``(phrase_id, phrase)`` of the active phrases, ordered by id.
 
-    The search profile is a small configuration table; its size is checked
-    before it is brought to the driver to build a filter expression.
+    The profile is configuration that people write; its phrases become
+    literals of the queries that match them.
     """
-    rows = (
-        search_phrases.filter(F.col("active"))
-        .select("phrase_id", "phrase")
-        .orderBy("phrase_id")
-        .limit(MAX_PROFILE_PHRASES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_PROFILE_PHRASES:
-        raise ValueError(f"search profile has more than {MAX_PROFILE_PHRASES} active phrases")
+    rows = search_phrases.filter(F.col("active")).select("phrase_id", "phrase").orderBy("phrase_id").collect()
     return [(r["phrase_id"], r["phrase"]) for r in rows]
 
 
@@ -132,25 +121,23 @@ def search_profile(
 def keyword_match_counts(jobs: DataFrame, phrases: Sequence[tuple[int, str]]) -> DataFrame:
     """``phrase_id, phrase, matches``: cleaned postings each phrase matches, in one scan.
 
-    One conditional count per phrase is computed in a single aggregate; a
-    posting may count for several phrases.
+    A posting may count for several phrases; a phrase without a match counts 0.
     """
+    schema = "phrase_id bigint, phrase string, words array<string>"
+    wanted = jobs.sparkSession.createDataFrame([(i, p, phrase_words(p)) for i, p in phrases], schema)
     if not phrases:
-        return jobs.sparkSession.createDataFrame([], "phrase_id bigint, phrase string, matches bigint")
-    counts = jobs.agg(
-        *[F.count_if(phrase_match("title", [p])).alias(f"m{i}") for i, (_, p) in enumerate(phrases)]
-    )
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(pid).cast("long").alias("phrase_id"),
-                F.lit(p).alias("phrase"),
-                F.col(f"m{i}").alias("matches"),
-            )
-            for i, (pid, p) in enumerate(phrases)
-        ]
+        return wanted.select("phrase_id", "phrase", F.lit(0).cast("long").alias("matches"))
+    lists = F.array(*[
+        F.struct(F.lit(i).cast("long").alias("phrase_id"), F.array(*map(F.lit, phrase_words(p))).alias("words"))
+        for i, p in phrases
+        if phrase_words(p)
+    ] or [F.struct(F.lit(None).cast("long").alias("phrase_id"), F.array(F.lit("")).alias("words"))])
+    lowered = F.lower("title")
+    hits = jobs.filter(F.col("title").isNotNull()).select(
+        F.explode(F.filter(lists, lambda p: has_all_words(lowered, p["words"]))["phrase_id"]).alias("phrase_id")
     )
-    return counts.select(F.explode(rows).alias("r")).select("r.*")
+    counts = hits.groupBy("phrase_id").agg(F.count(F.lit(1)).alias("matches"))
+    return wanted.join(counts, "phrase_id", "left").select("phrase_id", "phrase", F.coalesce("matches", F.lit(0)).alias("matches"))
 
 
 _LISTING_SQL_COLUMNS = (

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.columns import (
+    elapsed_micros,
     extract_country,
     parse_applicants,
     parse_posted_date,
@@ -36,7 +37,7 @@ def scrape_latency_quantiles(raw: DataFrame, accuracy: int = 10_000) -> DataFram
     parse are left out. Negative latencies stay.
     """
     posted = parse_posted_date("posted_at")
-    hours = F.timestamp_diff("MICROSECOND", posted, F.col("scraped_at")) / F.lit(3_600_000_000.0)
+    hours = elapsed_micros(posted, F.col("scraped_at")) / F.lit(3_600_000_000.0)
     rows = raw.select(extract_country("location").alias("country"), hours.alias("h")).filter(
         F.col("h").isNotNull()
     )

@@ -66,17 +66,10 @@ def latest_run_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
     return sinks.replace_table(rn.latest_run_jobs(raw, tables.scrape_runs(spark, source_dir)), out)
 
 
-def upsert_jobs_by_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge every run into a persistent jobs table, then merge the latest runs again.
-
-    The second merge finds its runs already applied and changes nothing.
-    """
-    store = new_work_dir(spark, "jobs_store")
-    raw = tables.raw_postings(spark, source_dir)
-    runs = tables.scrape_runs(spark, source_dir)
-    jobs_store.merge_runs(spark, store, raw, runs)
-    again = [r["run_id"] for r in runs.orderBy(F.desc("started_at")).select("run_id").limit(3).collect()]
-    return jobs_store.merge_runs(spark, store, raw, runs, again)
+def upsert_jobs_by_run(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Merge the folder's runs into the jobs table kept at ``store``."""
+    store = store or new_work_dir(spark, "jobs_store")
+    return jobs_store.merge_runs(spark, store, tables.raw_postings(spark, source_dir), tables.scrape_runs(spark, source_dir))
 
 
 def jobs_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,11 +79,15 @@ def jobs_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return sinks.replace_table(history, out)
 
 
-def validate_raw_postings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write failing raw rows with their problems to a quarantine table and return it."""
-    out = new_work_dir(spark, "raw_quarantine")
-    _, quarantine = qa.validate_raw_postings(tables.raw_postings(spark, source_dir))
-    return sinks.replace_table(quarantine, out)
+def validate_raw_postings(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """Store the rows without problems under ``out``/passed, the others' problems under ``out``/quarantine.
+
+    Returns the quarantine table.
+    """
+    out = out or new_work_dir(spark, "raw_validated")
+    passed, quarantine = qa.validate_raw_postings(tables.raw_postings(spark, source_dir))
+    sinks.replace_table(passed, f"{out}/passed")
+    return sinks.replace_table(quarantine, f"{out}/quarantine")
 
 
 def ingest_json_batches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,18 +98,12 @@ def ingest_json_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     return sinks.replace_table(rows.select(*jb.INGEST_COLUMNS), f"{out}/rows")
 
 
-def resume_json_ingest(spark: SparkSession, source_dir: str, chunks: int = 4) -> DataFrame:
-    """Ingest landed files a chunk at a time, stopping after one chunk and resuming.
-
-    The second call picks up where the first stopped; the third finds
-    nothing left and adds nothing.
-    """
-    out = new_work_dir(spark, "json_resume")
-    batches = tables.raw_batches(spark, source_dir)
-    size = jb.chunk_size_for(batches, chunks)
-    jb.resume_json_ingest(spark, batches, out, size, max_chunks=1)
-    jb.resume_json_ingest(spark, batches, out, size)
-    jb.resume_json_ingest(spark, batches, out, size)
+def resume_json_ingest(
+    spark: SparkSession, source_dir: str, out: str | None = None, files_per_chunk: int = 200
+) -> DataFrame:
+    """Ingest the landed files that ``out`` does not hold yet, some at a time; return all rows in it."""
+    out = out or new_work_dir(spark, "json_resume")
+    jb.resume_json_ingest(spark, tables.raw_batches(spark, source_dir), out, files_per_chunk)
     rows, _ = jb.committed_rows(spark, out)
     return rows
 

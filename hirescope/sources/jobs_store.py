@@ -1,10 +1,10 @@
-"""A persistent jobs table that scrape runs are merged into, one version per merge.
+"""A persistent jobs table that scrape runs are merged into.
 
-Each merge writes a complete new version folder, then appends the merged run
-ids with that version number to the ``applied`` log. The log is the commit:
-the current version is the largest number in it, and runs already in it are
-skipped, so applying a run again changes nothing and a merge interrupted
-before its log entry is simply redone.
+The store keeps one contribution per posting and run: the posting's first row in
+that run. A merge appends those it does not hold yet, and the table is folded from
+them on reading. Merging a run again adds nothing, rows of a run that arrive late
+are taken by the next merge, and a merge that stops half-way is simply repeated:
+contributions that were written twice count once.
 """
 
 from __future__ import annotations
@@ -14,27 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.operators.runs import MERGE_STATE_COLUMNS, merge_contributions, run_contributions
+from hirescope.operators.cleaning import first_arrival
+from hirescope.operators.runs import merge_contributions, run_contributions
 from hirescope.schema import CLEAN_COLUMNS
-from hirescope.session import checkpoint_root
 from hirescope.sources.json_batches import read_if_present
 
-APPLIED_DDL = "run_id bigint, version int"
 UPSERT_COLUMNS = CLEAN_COLUMNS + ["first_run_id", "last_run_id", "runs_seen"]
-
-
-def current_version(spark: SparkSession, store_dir: str) -> int:
-    applied = read_if_present(spark, f"{store_dir}/applied", APPLIED_DDL)
-    if applied is None:
-        return 0
-    v = applied.agg(F.max("version")).first()[0]
-    return int(v or 0)
-
-
-def read_store(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    """The current version of the store with its bookkeeping columns, or None when empty."""
-    v = current_version(spark, store_dir)
-    return spark.read.parquet(f"{store_dir}/v={v}") if v else None
+_KEY = ["job_id", "run_id", "ingest_seq"]
 
 
 def merge_runs(
@@ -49,31 +35,26 @@ def merge_runs(
     New ids are inserted; known ids take the values of the latest run by
     (started_at, run_id); first and last run and the count of runs are kept.
     """
-    checkpoint_root(spark)
-    version = current_version(spark, store_dir)
-    chosen = runs.select("run_id") if run_ids is None else runs.select("run_id").filter(F.col("run_id").isin(list(run_ids)))
-    applied = read_if_present(spark, f"{store_dir}/applied", APPLIED_DDL)
-    if applied is not None:
-        chosen = chosen.join(applied, "run_id", "left_anti")
-    chosen = chosen.checkpoint(eager=True)
-    state = read_store(spark, store_dir)
-    if chosen.limit(1).count() == 0:
-        return jobs_of(state) if state is not None else None
-    contributions = run_contributions(raw.join(chosen, "run_id", "left_semi"), runs)
-    if state is None:
-        merged = merge_contributions(None, contributions).select(*MERGE_STATE_COLUMNS)
-    else:
-        # Only ids the new runs touch are re-aggregated; the rest of the state
-        # is copied through without a shuffle.
-        new_ids = contributions.select("job_id").distinct()
-        touched = state.join(new_ids, "job_id", "left_semi")
-        untouched = state.join(new_ids, "job_id", "left_anti").select(*MERGE_STATE_COLUMNS)
-        merged = merge_contributions(touched, contributions).select(*MERGE_STATE_COLUMNS).unionByName(untouched)
-    merged.write.mode("overwrite").parquet(f"{store_dir}/v={version + 1}")
-    chosen.select("run_id", F.lit(version + 1).alias("version")).write.mode("append").parquet(f"{store_dir}/applied")
-    return jobs_of(spark.read.parquet(f"{store_dir}/v={version + 1}"))
+    if run_ids is not None:
+        runs = runs.filter(F.col("run_id").isin(list(run_ids)))
+    new = run_contributions(raw, runs)
+    held = read_if_present(spark, f"{store_dir}/contributions", _ddl(new))
+    if held is not None:
+        new = new.join(held.select(*_KEY), _KEY, "left_anti")
+    new.write.mode("append").parquet(f"{store_dir}/contributions")
+    return read_jobs(spark, store_dir)
+
+
+def _ddl(frame: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in frame.schema)
+
+
+def read_jobs(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The jobs table that the store's contributions give."""
+    held = spark.read.parquet(f"{store_dir}/contributions")
+    return jobs_of(merge_contributions(None, first_arrival(held, ["job_id", "run_id"], ["ingest_seq"])))
 
 
 def jobs_of(state: DataFrame) -> DataFrame:
-    """The store's jobs table without bookkeeping columns."""
+    """The jobs table without bookkeeping columns."""
     return state.select(*UPSERT_COLUMNS)

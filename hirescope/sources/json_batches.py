@@ -8,11 +8,12 @@ single file is one row and so one task; scale comes from the number of files.
 
 from __future__ import annotations
 
-import math
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from hirescope.schema import JSON_BODY_SCHEMA, POSTING_FIELDS
 
@@ -22,15 +23,22 @@ DONE_DDL = "batch_id bigint, chunk string"
 
 
 def _parsed(batches: DataFrame) -> DataFrame:
+    """Add ``postings`` and, for a body that is not one whole JSON array, ``reason``.
+
+    The body is read as the only field of an object: text after the array, a
+    second array or a stray bracket then break the object and are noticed.
+    """
     text = F.regexp_replace(F.col("body"), r"^\uFEFF", "")
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    parsed = F.from_json(text, JSON_BODY_SCHEMA, {"mode": "PERMISSIVE"})
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "broken", "allowSingleQuotes": "false"}
+    wrapper = StructType([StructField("postings", JSON_BODY_SCHEMA), StructField("broken", StringType())])
+    parsed = batches.withColumn("_parsed", F.from_json(F.concat(F.lit('{"postings":'), text, F.lit("}")), wrapper, options))
     reason: Column = (
-        F.when(~trimmed.startswith("["), F.lit("not a JSON array"))
+        F.when(F.coalesce(~trimmed.startswith("["), F.lit(True)), F.lit("not a JSON array"))
         .when(~trimmed.endswith("]"), F.lit("truncated or trailing text"))
-        .when(parsed.isNull(), F.lit("malformed JSON"))
+        .when(F.col("_parsed.broken").isNotNull() | F.col("_parsed.postings").isNull(), F.lit("malformed JSON"))
     )
-    return batches.select("*", parsed.alias("postings"), reason.alias("reason"))
+    return parsed.withColumn("reason", reason).withColumn("postings", F.col("_parsed.postings")).drop("_parsed")
 
 
 def ingest_json_batches(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -87,7 +95,7 @@ def resume_json_ingest(
         ids = [r["batch_id"] for r in pending.orderBy("batch_id").limit(files_per_chunk).collect()]
         if not ids:
             break
-        chunk = f"{ids[0]}-{ids[-1]}-{len(ids)}"
+        chunk = uuid.uuid4().hex  # of this attempt: rows of one that stopped stay uncommitted
         part = batches.filter(F.col("batch_id").isin(ids))
         rows, quarantine = ingest_json_batches(part)
         rows.withColumn("chunk", F.lit(chunk)).write.mode("append").parquet(rows_path)
@@ -108,20 +116,15 @@ QUARANTINE_DDL = "batch_id bigint, run_id bigint, file_name string, reason strin
 
 def committed_rows(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """The accumulated ``(rows, quarantine)`` of committed chunks only."""
-    done = spark.read.schema(DONE_DDL).parquet(f"{out_dir}/done")
-    rows = spark.read.schema(ROWS_DDL).parquet(f"{out_dir}/rows").join(done, ["batch_id", "chunk"], "left_semi")
-    quarantine = (
-        spark.read.schema(QUARANTINE_DDL)
-        .parquet(f"{out_dir}/quarantine")
-        .join(done, ["batch_id", "chunk"], "left_semi")
-    )
-    return rows.select(*INGEST_COLUMNS), quarantine.drop("chunk")
-
-
-def chunk_size_for(batches: DataFrame, chunks: int) -> int:
-    """Files per chunk that split the current batches into about ``chunks`` chunks."""
-    n = batches.count()
-    return max(1, math.ceil(n / max(1, chunks)))
+    done = read_if_present(spark, f"{out_dir}/done", DONE_DDL)
+    found = []
+    for name, ddl in (("rows", ROWS_DDL), ("quarantine", QUARANTINE_DDL)):
+        written = read_if_present(spark, f"{out_dir}/{name}", ddl)
+        if written is None or done is None:
+            found.append(spark.createDataFrame([], ddl))
+        else:
+            found.append(written.join(done, ["batch_id", "chunk"], "left_semi"))
+    return found[0].select(*INGEST_COLUMNS), found[1].drop("chunk")
 
 
 # Check SQL (DuckDB) for the rows parsed from landed files, over a raw_batches view.

@@ -1,12 +1,13 @@
 """Writers for the jobs table, the raw backup and the CSV export.
 
-Every writer replaces its target folder (``mode("overwrite")``); none
-appends. Spark's file commit protocol makes each replace all-or-nothing per
-job, so a failed run leaves the previous committed files or the new ones.
+Every writer replaces its target; none appends. Tables are replaced only once
+the new one is complete (:func:`replace_table`).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,9 +40,22 @@ CSV_COLUMNS = [c for c in CLEAN_COLUMNS if c != "ingest_seq"]
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` and return it read back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Replace the Parquet table at ``path`` with ``df`` and return it read back.
+
+    The new table is written beside the old one and takes its name when it is
+    complete, so a replace that fails leaves the old rows. The old table stays
+    as ``<path>.before-<id>`` until its owner removes it.
+    """
+    spark, mark = df.sparkSession, uuid.uuid4().hex
+    df.write.parquet(f"{path}.new-{mark}")
+    old, new, before = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (path, f"{path}.new-{mark}", f"{path}.before-{mark}"))
+    store = old.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if store.exists(old) and not store.rename(old, before):
+        raise OSError(f"cannot set aside {path}")
+    if not store.rename(new, old):
+        raise OSError(f"cannot put the new table at {path}")
+    spark.catalog.refreshByPath(path)
+    return spark.read.parquet(path)
 
 
 def backup_raw_json(raw: DataFrame, path: str) -> None:
@@ -104,7 +118,7 @@ def write_clustered_jobs(
     null from a partition folder. ``files`` fixes the number of range
     partitions; by default adaptive execution sizes them from the data.
     """
-    keys = ["country", "posted_date"]
+    keys = ["country", "posted_date", "company", "ingest_seq"]  # the last two split crowded countries
     ranged = jobs.repartitionByRange(files, *keys) if files else jobs.repartitionByRange(*keys)
     (
         ranged

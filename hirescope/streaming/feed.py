@@ -24,17 +24,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirescope.functions.columns import phrase_match
+from hirescope.functions.columns import elapsed_micros, phrase_match
 from hirescope.operators.cleaning import CLEAN_JOBS_SQL, derive_postings, first_arrival, with_jobs
 from hirescope.schema import RAW_SCHEMA
 from hirescope.sources.json_batches import read_if_present
 
 
-def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1, glob: str | None = None) -> DataFrame:
-    """Raw postings as a stream from the Parquet files under ``path``."""
+def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+    """Raw postings as a stream from ``path``, a Parquet file or a folder of them."""
     reader = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if store.exists(place) and store.getFileStatus(place).isFile():  # streams read folders only
+        return reader.option("pathGlobFilter", place.getName()).parquet(place.getParent().toString())
     return reader.parquet(path)
 
 
@@ -131,7 +133,7 @@ ALERT_COLUMNS = ["job_id", "title", "company", "city", "country", "posted_date",
 def event_time(ts: str) -> F.Column:
     """A zone-less timestamp as the same wall-clock instant in UTC, independent of the session zone."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(ts)))
+    return F.timestamp_micros(elapsed_micros(epoch, F.col(ts)))
 
 
 def dedup_within(feed: DataFrame, horizon: str = "30 days") -> DataFrame:

@@ -97,7 +97,7 @@ def test_row_numbers_are_consecutive_and_ordered(spark):
 def test_classifiers_reach_held_out_accuracy(spark, data_root, jobs, label, floor):
     reviews = posting_reviews(spark, os.path.join(data_root, "sf0.01"))
     trained = cl.train(jobs, cl.majority_labels(reviews, jobs, label), categorical=label != "relevant")
-    assert trained.holdout_size >= 0.2 * cl.majority_labels(reviews, jobs, label).count() * 0.5
+    assert trained.holdout_size >= 0.2 * cl.majority_labels(reviews, jobs, label).count()
     assert trained.accuracy >= floor
     if label == "relevant":
         scores = cl.relevance_scores(jobs, trained)
