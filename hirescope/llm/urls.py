@@ -24,7 +24,7 @@ from hirescope.session import table_path
 WILDCARD = "*"
 #: Path segments that templates tell apart; what follows counts as one wildcard.
 LEVELS = 3
-#: Share of its parent's pages, and labelled pages, that a branch of its own needs.
+#: Share of its parent's pages that a branch of its own needs, and labelled pages that it or a blocked template needs.
 BRANCH_SHARE = 0.05
 BRANCH_LABELS = 5
 #: Standard errors by which a branch's share of bad pages must differ from its parent's.
@@ -100,9 +100,9 @@ def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     counts = split.groupBy("host", "template").agg(F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("spoilt"))
     overall = pages.agg(F.avg("bad")).first()[0] or 0.0
     smoothed = (F.col("spoilt") + SMOOTHING_PAGES * overall) / (F.col("labelled") + SMOOTHING_PAGES)
-    purity = counts.select("host", "template", (1 - smoothed).alias("purity"))
+    purity = counts.select("host", "template", "labelled", (1 - smoothed).alias("purity"))
     rule = matching_rule(F.col("host"), F.col("path"), rules)
-    verdict = F.coalesce(F.col("_rule.verdict"), F.when(F.col("purity") < LEAST_PURITY, "block").otherwise("allow"))
+    verdict = F.coalesce(F.col("_rule.verdict"), F.when((F.col("purity") < LEAST_PURITY) & (F.col("labelled") >= BRANCH_LABELS), "block").otherwise("allow"))
     return (
         split.join(purity, ["host", "template"], "left")
         .withColumn("_rule", rule)
