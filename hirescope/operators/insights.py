@@ -1,4 +1,4 @@
-"""Pay read from the posting's insight labels.
+"""Insights beyond the standing counts: pay, company spellings, how long postings stay.
 
 Scraped postings carry pay, when they show it at all, as one insight label
 such as "€900/month - €1,400/month", "€45K/yr - €60K/yr", "€18/hr" or
@@ -9,10 +9,10 @@ country, currency and internship flag with mergeable quantile sketches.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirescope.functions.columns import extract_country, flag_internship
+from hirescope.functions.columns import elapsed_micros, extract_country, flag_internship
 from hirescope.operators.cleaning import first_arrival
 from hirescope.schema import conform_raw
 
@@ -71,3 +71,36 @@ def salary_ranges(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.percentile_approx("pay.low_monthly", 0.5, accuracy).alias("p50_low_monthly"),
         F.percentile_approx("pay.high_monthly", 0.5, accuracy).alias("p50_high_monthly"),
     )
+
+
+def company_variants(jobs: DataFrame) -> DataFrame:
+    """Spellings of one company name: ``company_group, company, job_count``.
+
+    Names belong together when they differ only by case or trailing spaces.
+    Groups with a single spelling are left out. The spellings are counted
+    first, so a company with very many postings is one row when grouped.
+    """
+    counts = jobs.filter(F.col("company").isNotNull()).groupBy("company").agg(F.count(F.lit(1)).alias("job_count"))
+    grouped = counts.withColumn("company_group", F.regexp_replace(F.lower("company"), " +$", ""))
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("company_group"))
+    return grouped.withColumn("spellings", spellings).filter("spellings > 1").select("company_group", "company", "job_count")
+
+
+def time_to_fill(raw: DataFrame) -> DataFrame:
+    """How long each company's postings stay visible: ``company, postings, resighted, avg_days, median_days``.
+
+    A posting is visible from its first to its last sighting, 0 days when seen
+    once; the median covers only those seen in two or more runs. The company
+    is that of the posting's first arrival.
+    """
+    postings = raw.filter(F.col("job_id").isNotNull()).groupBy("job_id").agg(
+        F.min_by("company", "ingest_seq").alias("company"),
+        (F.min("run_id") != F.max("run_id")).alias("again"),
+        (elapsed_micros(F.min("scraped_at"), F.max("scraped_at")) / 86_400_000_000).alias("days"),
+    )
+    return postings.groupBy("company").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.count_if("again").alias("resighted"),
+        F.avg("days").alias("avg_days"),
+        F.percentile(F.when(F.col("again"), F.col("days")), F.lit(0.5)).alias("median_days"),
+    )

@@ -209,3 +209,11 @@ def near_duplicate_titles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def salary_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
     return ins.salary_ranges(tables.raw_postings(spark, source_dir))
+
+
+def company_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ins.company_variants(jobs(spark, source_dir))
+
+
+def time_to_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ins.time_to_fill(tables.raw_postings(spark, source_dir))

@@ -26,8 +26,8 @@ def test_refresh_replaces_and_reports(spark, data_root):
     assert again.count() == first == clean_jobs(raw).count()
     assert again.exceptAll(clean_jobs(raw)).count() == 0
     text = report_text(out)
-    assert text.startswith("# ") and "> Last updated: 2026-06-01 08:00" in text
-    assert "| **Total Positions** | " in text and "## Internship Positions" in text
+    assert text.startswith("# ") and "As of 01 June 2026, 08:00." in text
+    assert "| **Total Positions** | " in text and "## Internships" in text
     assert spark.read.parquet(f"{out}/console/remote_ratio").count() == 1
 
     empty = refresh_batch(spark.createDataFrame([], RAW_SCHEMA), out, when)
