@@ -8,7 +8,7 @@ are enough. A candidate becomes a link only if the two full sets are similar.
 
 Documents with equal sets count as one until the end, so exact copies cost nothing.
 Groups of near copies never form all their pairs: neighbours grow with the documents,
-links are confirmed first towards the candidate with most neighbours, and pairs that
+links are confirmed first towards each document's smallest candidate, and pairs that
 other links have joined by then are left out.
 
 Defined cases: a null or empty text has no set and is linked with nothing; so is a
@@ -103,7 +103,7 @@ def neighbours(nodes: DataFrame) -> DataFrame:
     prefix = F.substring("path", 1, 2 * MIN_DEPTH)
     rows = nodes.select("node", "n_shingles", "signature", trees.alias("tree")).select("node", "n_shingles", "tree", branch.alias("path"))
     order = Window.partitionBy("tree", prefix).orderBy("path", "node")
-    following = [F.lead(F.struct("node", "n_shingles"), distance).over(order) for distance in (1, 2, 3)]
+    following = [F.lead(F.struct("node", "n_shingles"), distance).over(order) for distance in (1, 2)]
     near = rows.withColumn("near", F.array(*following))
     found = near.select("node", "n_shingles", F.explode("near").alias("other")).where("other IS NOT NULL")
     sizes = F.least("n_shingles", "other.n_shingles") * 100 >= F.greatest("n_shingles", "other.n_shingles") * MIN_PERCENT
@@ -129,11 +129,10 @@ def link_nodes(pairs: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     links = None
     for step in range(HUB_ROUNDS + 1):
         chosen = pairs
-        if step < HUB_ROUNDS:  # each node's pair with the candidate that has most candidates
+        if step < HUB_ROUNDS:  # each node's smallest candidate, which its neighbours mostly choose too
             ends = pairs.select(F.col("a").alias("node"), F.col("b").alias("other")).union(pairs.select("b", "a"))
-            degree = ends.groupBy("node").agg(F.count("*").alias("degree")).withColumnRenamed("node", "other")
-            best = ends.join(degree, "other").groupBy("node").agg(F.max(F.struct("degree", "other")).alias("best"))
-            chosen = best.select(F.least("node", "best.other").alias("a"), F.greatest("node", "best.other").alias("b")).distinct()
+            best = ends.groupBy("node").agg(F.min("other").alias("other"))
+            chosen = best.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
             chosen = _stored(chosen, f"{folder}/chosen{step}")
         found = _stored(confirm(chosen, sets), f"{folder}/links{step}")
         links = found if links is None else links.union(found)
