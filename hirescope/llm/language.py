@@ -31,6 +31,8 @@ FILTERS = 16
 #: Labelled texts that the network learns from, one window of each, dealt evenly to the languages.
 TRAINING_TEXTS = 8000
 EPOCHS = 4
+#: Parts of each language that training texts are picked from, so that no task ranks a whole language.
+STRATA = 32
 BATCH = 64
 
 
@@ -146,11 +148,14 @@ def learn_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS, seed: int
         return None
     pick = F.xxhash64("text", F.lit(seed))
     room = F.greatest(F.length("text") - WINDOW_BYTES, F.lit(0)) + 1
+    per_language = texts // len(languages)
+    strata = min(STRATA, per_language)
+    part = Window.partitionBy("lang", F.pmod("pick", F.lit(strata))).orderBy("pick", "text")
     sample = (
         known.where(F.col("lang").isin(languages))
         .select("lang", pick.alias("pick"), F.substring("text", (F.pmod(pick, room) + 1).cast("int"), F.lit(WINDOW_BYTES)).alias("text"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("pick", "text")))
-        .where(F.col("rank") <= texts // len(languages))
+        .withColumn("rank", F.row_number().over(part))
+        .where(F.col("rank") <= per_language // strata)
         .select("lang", "text")
         .toPandas()
     )

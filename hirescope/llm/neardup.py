@@ -34,6 +34,9 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 #: Rounds that confirm one link per document, before all that are left are confirmed.
 HUB_ROUNDS = 2
+#: A set that more than one in so many rows has is crowded: its rows are dealt over SALTS join keys.
+CROWDED = 500
+SALTS = 256
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -145,6 +148,22 @@ def link_nodes(pairs: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     return roots
 
 
+def join_copies(marked: DataFrame, of_nodes: DataFrame) -> DataFrame:
+    """Every row of ``marked`` with its node's ``component_id``, null for rows without a set.
+
+    At most CROWDED sets can be crowded, which bounds the list that is broadcast.
+    """
+    crowded = F.col("copies") > marked.count() / CROWDED
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(SALTS))
+    many = of_nodes.where(crowded).select("node", F.lit(True).alias("crowded"))
+    dealt = marked.join(F.broadcast(many), "node", "left").withColumn(
+        "salt", F.when(F.col("crowded") | (F.col("n_shingles") == 0), salt).otherwise(F.lit(0))
+    )
+    salts = F.when(crowded, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    keyed = of_nodes.select("node", "component_id", F.explode(salts.cast("array<long>")).alias("salt"))
+    return dealt.join(keyed.hint("merge"), ["node", "salt"], "left").drop("salt", "crowded")
+
+
 def group_documents(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -154,7 +173,7 @@ def group_documents(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     marked = _stored(sketch(keyed, ["doc_id", "text_key"], words), f"{folder}/sketches")
     real = marked.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    of_node = [F.min(F.struct("doc_id", "text_key")).alias("first"), F.min_by("signature", "doc_id").alias("signature"), F.max("n_shingles").alias("n_shingles")]
+    of_node = [F.min(F.struct("doc_id", "text_key")).alias("first"), F.min_by("signature", "doc_id").alias("signature"), F.max("n_shingles").alias("n_shingles"), F.count("*").alias("copies")]
     nodes = _stored(real.groupBy("node").agg(*of_node), f"{folder}/nodes")
     pairs = _stored(neighbours(nodes), f"{folder}/pairs")
     paired = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
@@ -171,8 +190,8 @@ def group_documents(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     firsts = nodes.select("node", F.col("first.doc_id").alias("doc_id")).join(roots, "node")
     smallest = firsts.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     of_linked = firsts.join(smallest, "root").select("node", "component_id")
-    of_nodes = nodes.join(of_linked, "node", "left").select("node", F.coalesce("component_id", "first.doc_id").alias("component_id"))
-    grouped = marked.join(of_nodes.hint("merge"), "node", "left")
+    of_nodes = nodes.join(of_linked, "node", "left").select("node", "copies", F.coalesce("component_id", "first.doc_id").alias("component_id"))
+    grouped = join_copies(marked, of_nodes)
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id"))
     return grouped.select("doc_id", "text_key", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.col("component_id").eqNullSafe(F.col("doc_id"))
