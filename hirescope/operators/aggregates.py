@@ -121,8 +121,7 @@ def top_companies(jobs: DataFrame, limit: int | None = 10) -> DataFrame:
 
     locations joins the company's distinct non-null cities with "," in the
     order each city first appeared (smallest ingest_seq). Cities are
-    collected only for the ``limit`` winners, joined in by a broadcast of at
-    most ``limit`` rows.
+    collected only for the ``limit`` winners.
     """
     per_city = jobs.groupBy("company", "city").agg(
         count_rows().alias("n"), F.min("ingest_seq").alias("first_seq")
@@ -131,10 +130,7 @@ def top_companies(jobs: DataFrame, limit: int | None = 10) -> DataFrame:
     top = ranked_top(
         counts, [F.desc("job_count"), F.desc_nulls_last("company")], limit, ["company", "job_count"]
     )
-    if limit is not None and limit >= 0:
-        winners = F.broadcast(top.select(F.col("company").alias("w_company")))
-    else:
-        winners = top.select(F.col("company").alias("w_company"))
+    winners = top.select(F.col("company").alias("w_company"))
     cities = (
         per_city.filter(F.col("city").isNotNull())
         .join(winners, F.col("company").eqNullSafe(F.col("w_company")))

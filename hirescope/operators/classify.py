@@ -6,7 +6,7 @@ from the cleaned posting itself: the words and word pairs of its title
 and every unordered pair of its words (hashed, so no vocabulary is collected
 to the driver), the words of its
 employment type, and the two flags. The model is a Spark ML logistic
-regression, trained on the labeled postings outside a held-out fifth chosen
+regression, trained on the labeled postings outside a held-out quarter chosen
 by a hash of the job id, and scored on every cleaned posting.
 """
 
@@ -70,11 +70,12 @@ def word_pairs(words: F.Column) -> F.Column:
     )
 
 
-def features(jobs: DataFrame) -> DataFrame:
-    """The cleaned postings with the text inputs the feature pipeline reads."""
+def features(jobs: DataFrame, *keep: str) -> DataFrame:
+    """The cleaned postings with the text inputs the feature pipeline reads, and the columns ``keep``."""
     words = F.filter(F.split(F.lower(F.coalesce("title", F.lit(""))), WORD_PATTERN), lambda x: x != "")
     return jobs.select(
         "job_id",
+        *keep,
         words.alias("words"),
         word_pairs(words).alias("pairs"),
         F.coalesce("employment_type", F.lit("")).alias("type_text"),
@@ -102,9 +103,9 @@ def _holdout() -> F.Column:
 
 
 def train(jobs: DataFrame, labels: DataFrame, categorical: bool) -> Trained:
-    """Fit on labeled postings outside the held-out fifth and measure accuracy inside it."""
+    """Fit on labeled postings outside the held-out quarter and measure accuracy inside it."""
     checkpoint_root(jobs.sparkSession)
-    data = features(jobs).join(labels, "job_id")
+    data = features(jobs.join(labels, "job_id"), "label")
     if categorical:
         # A held-out label never seen in training gets its own index and counts as a miss.
         indexer = StringIndexer(inputCol="label", outputCol="y", stringOrderType="alphabetAsc", handleInvalid="keep")

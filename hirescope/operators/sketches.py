@@ -1,18 +1,13 @@
 """Approximate aggregates for the full feed: distinct counts, quantiles and heavy hitters.
 
 Distinct counts use HyperLogLog++ and quantiles Spark's mergeable quantile
-summaries, both as partial aggregates. Heavy hitters use Misra-Gries
-summaries: each task keeps at most ``k`` counters, the summaries are summed
-by company, and an estimate is never above the true count and at most
-``N/(k+1)`` below it.
+summaries, heavy hitters its frequent-items sketch; all are partial
+aggregates of bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.columns import (
@@ -60,55 +55,20 @@ def applicant_quantiles(jobs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def misra_gries(k: int):
-    """A per-partition Misra-Gries summary of the ``value`` column with at most ``k`` counters.
-
-    Each task also emits one ``total`` row holding its number of input rows.
-    """
-
-    def prune(counters: pd.Series) -> pd.Series:
-        if len(counters) <= k:
-            return counters
-        cut = counters.nlargest(k + 1).iloc[-1]
-        return counters[counters > cut] - cut
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            seen = pdf["value"].dropna().value_counts()
-            counters = counters.add(seen, fill_value=0).astype("int64")
-            counters = prune(counters)
-        yield pd.DataFrame(
-            {
-                "value": list(counters.index.astype(object)) + [None],
-                "count": list(counters.to_numpy(dtype="int64")) + [rows],
-                "total": [False] * len(counters) + [True],
-            }
-        )
-
-    return summarize
-
-
-def heavy_hitter_companies(jobs: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
+def heavy_hitter_companies(jobs: DataFrame, share: float = 0.01, counters: int = 10_000) -> DataFrame:
     """``company, job_count_est`` for every company with at least ``share`` of all postings.
 
-    With ``k`` counters per task the estimate is at most ``N/(k+1)`` below the
-    true count, so listing estimates of at least ``share*N - N/(k+1)`` lists
-    every true heavy hitter and nothing far below the threshold. Memory per
-    task is bounded by ``k`` plus one Arrow batch.
+    The sketch follows at most ``counters`` companies, so its memory is bounded.
+    An estimate is never below the true count and above it by a few postings in
+    every ``counters`` at most, so no company with the share is missed.
     """
-    summaries = jobs.select(F.col("company").alias("value")).mapInPandas(
-        misra_gries(k), "value string, count long, total boolean"
+    listed = int(1 / share) + 1
+    found = jobs.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"approx_top_k(company, {listed}, {max(counters, listed)}) FILTER (WHERE company IS NOT NULL)").alias("top"),
     )
-    estimates = summaries.groupBy("total", "value").agg(F.sum("count").cast("long").alias("est"))
-    # One row per surviving counter plus one total: at most k rows per task.
-    n = F.max(F.when(F.col("total"), F.col("est"))).over(Window.partitionBy())
-    total = F.col("n")
-    threshold = F.greatest(F.lit(share) * total - total / F.lit(k + 1), F.lit(1.0))
     return (
-        estimates.withColumn("n", n)
-        .filter(~F.col("total") & (F.col("est") >= threshold))
-        .select(F.col("value").alias("company"), F.col("est").alias("job_count_est"))
+        found.select("n", F.explode("top").alias("t"))
+        .filter(F.col("t.count") >= F.col("n") * share)
+        .select(F.col("t.item").alias("company"), F.col("t.count").alias("job_count_est"))
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hirescope.operators.listings import active_phrases
-from hirescope.schema import CLEAN_COLUMNS
+from hirescope.schema import CLEAN_COLUMNS, RAW_SCHEMA
 from hirescope.session import new_work_dir, table_path
 from hirescope.sources import tables
 from hirescope.streaming import feed as fd
@@ -52,6 +52,6 @@ def stream_new_matches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_dedup_bounded_state(spark: SparkSession, source_dir: str) -> DataFrame:
     out = new_work_dir(spark, "stream_dedup_bounded_state")
-    rows = fd.dedup_within(_feed(spark, source_dir), "30 days")
-    fd.append_to(rows, f"{out}/rows", f"{out}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/rows")
+    write = fd.unseen_within_into(f"{out}/postings", days=30)
+    fd.run_batches(_feed(spark, source_dir), write, f"{out}/checkpoint").awaitTermination()
+    return fd.read_first_arrivals(spark, f"{out}/postings", RAW_SCHEMA.fieldNames())

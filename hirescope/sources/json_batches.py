@@ -156,13 +156,12 @@ def read_json_array_files(spark: SparkSession, path: str) -> tuple[DataFrame, Da
     Each file becomes one landed batch: batch_id is the file's rank in sorted
     path order, and ``ingest_seq`` is ``batch_id * 2**32 + position``, a stable
     arrival order that does not depend on how Spark splits the work. The
-    rank is numbered over the file list, one row per file, not over postings.
+    rank is numbered over the names alone, one short row per file.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_name"), F.col("value").alias("body")
-    )
-    ranked = files.withColumn("batch_id", F.dense_rank().over(Window.orderBy("file_name")).cast("long"))
-    batches = ranked.select(
+    files = spark.read.text(path, wholetext=True)
+    name = F.col("_metadata.file_path").alias("file_name")
+    ranks = files.select(name).withColumn("batch_id", F.row_number().over(Window.orderBy("file_name")).cast("long"))
+    batches = files.select(name, F.col("value").alias("body")).join(ranks, "file_name").select(
         "batch_id",
         F.lit(None).cast("long").alias("run_id"),
         "file_name",

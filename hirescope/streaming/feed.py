@@ -12,19 +12,19 @@ and a batch that was running when the stop came is redone, not doubled.
 - :func:`run_progress` keeps rows, first and last scrape time per run.
 - :func:`first_arrivals_into` appends one row per job_id, the first to
   arrive, checking each batch's ids against those already appended.
-- :func:`dedup_within` forgets ids not seen within a horizon of event time,
-  so its state stays bounded on an endless feed.
+- :func:`unseen_within_into` forgets ids not seen within a horizon of scrape
+  time, so what it keeps stays bounded on an endless feed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirescope.functions.columns import elapsed_micros, phrase_match
+from hirescope.functions.columns import phrase_match
 from hirescope.operators.cleaning import CLEAN_JOBS_SQL, derive_postings, first_arrival, with_jobs
 from hirescope.schema import RAW_SCHEMA
 from hirescope.sources.json_batches import read_if_present
@@ -57,6 +57,7 @@ def run_progress(feed: DataFrame) -> DataFrame:
 
 
 KEYS_DDL = "job_id string, batch long"
+SEEN_DDL = "job_id string, last_seen timestamp_ntz"
 
 
 def first_arrivals_into(
@@ -130,30 +131,39 @@ def alert_filter(phrases: Sequence[str], location: str) -> Callable[[DataFrame],
 ALERT_COLUMNS = ["job_id", "title", "company", "city", "country", "posted_date", "ingest_seq"]
 
 
-def event_time(ts: str) -> F.Column:
-    """A zone-less timestamp as the same wall-clock instant in UTC, independent of the session zone."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(elapsed_micros(epoch, F.col(ts)))
+def unseen_within_into(table_dir: str, days: int = 30) -> Callable[[DataFrame, int], None]:
+    """A micro-batch writer that appends rows whose job_id was not seen in the ``days`` before them.
 
+    Time is ``scraped_at``; every sighting counts, so an id that keeps coming stays
+    known. A row that arrives late, behind a newer sighting of its id, is a repeat.
+    Null ids count as one id.
 
-def dedup_within(feed: DataFrame, horizon: str = "30 days") -> DataFrame:
-    """Rows whose job_id was not seen within ``horizon`` of event time before them.
-
-    State per id is dropped once the watermark passes it, so state is bounded
-    by the ids seen within the horizon; rows older than the watermark are
-    late and not judged.
+    The last sighting of each id is kept under ``seen`` and dropped once it lies
+    ``days`` behind the newest row, so that table holds only the ids of the horizon.
+    Batches write it to two places in turn: one that is redone finds the table
+    of the batch before it as it was.
     """
-    timed = feed.withColumn("event_time", event_time("scraped_at"))
-    deduped = timed.withWatermark("event_time", horizon).dropDuplicatesWithinWatermark(["job_id"])
-    return deduped.drop("event_time")
+    horizon = F.make_dt_interval(F.lit(days))
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seen = read_if_present(spark, f"{table_dir}/seen/{(batch_id + 1) % 2}", SEEN_DDL) if batch_id else None
+        seen = spark.createDataFrame([], SEEN_DDL) if seen is None else seen
+        known = seen.select(F.col("job_id").alias("seen_id"), "last_seen")
+        ids = batch.select(F.col("job_id").alias("batch_id_key")).distinct()
+        known = known.join(ids, F.col("seen_id").eqNullSafe(F.col("batch_id_key")), "left_semi")
+        rows = batch.join(known, batch["job_id"].eqNullSafe(known["seen_id"]), "left")
+        earlier = Window.partitionBy("job_id").orderBy("scraped_at", "ingest_seq")
+        before = F.greatest(F.lag("scraped_at").over(earlier), "last_seen")
+        fresh = rows.withColumn("before", before).filter(F.col("before").isNull() | (F.col("scraped_at") > F.col("before") + horizon))
+        fresh.select(*batch.columns).write.mode("overwrite").parquet(f"{table_dir}/rows/batch={batch_id}")
+        sightings = seen.unionByName(batch.select("job_id", F.col("scraped_at").alias("last_seen")))
+        newest = sightings.agg(F.max("last_seen").alias("newest"))
+        last = sightings.groupBy("job_id").agg(F.max("last_seen").alias("last_seen"))
+        held = last.join(F.broadcast(newest), F.col("last_seen") + horizon >= F.col("newest")).drop("newest")
+        held.write.mode("overwrite").parquet(f"{table_dir}/seen/{batch_id % 2}")
 
-def append_to(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append a stream to Parquet files at ``path`` with exactly-once commits."""
-    writer = stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-    writer = writer.outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return write
 
 
 def replace_each_batch(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

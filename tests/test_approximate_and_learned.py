@@ -75,12 +75,12 @@ def test_heavy_hitters_meet_bounds(jobs):
         assert abs(est - exact[company]) <= 0.001 * n
 
 
-def test_heavy_hitters_with_few_counters_stay_below_truth(spark):
-    # Invented company stream: one heavy company, many light ones, summarised with 5 counters.
-    rows = [("heavy",)] * 400 + [(f"c{i}",) for i in range(600)]
+def test_heavy_hitters_among_more_companies_than_counters(spark):
+    # Invented company stream: one heavy company, many light ones, some nulls, few counters.
+    rows = [("heavy",)] * 4000 + [(f"c{i}",) for i in range(5900)] + [(None,)] * 100
     df = spark.createDataFrame(rows, "company string").repartition(4)
-    got = {r["company"]: r["job_count_est"] for r in sk.heavy_hitter_companies(df, share=0.2, k=5).collect()}
-    assert set(got) == {"heavy"} and 400 - 1000 / 6 <= got["heavy"] <= 400
+    got = {r["company"]: r["job_count_est"] for r in sk.heavy_hitter_companies(df, share=0.2, counters=100).collect()}
+    assert set(got) == {"heavy"} and 4000 <= got["heavy"] <= 4000 + 10_000 * 4 / 100
 
 
 def test_row_numbers_are_consecutive_and_ordered(spark):

@@ -92,22 +92,22 @@ def test_run_progress_after_restart(spark, data_root):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_bounded_dedup_forgets_old_ids(spark):
-    # Invented feed: "b" returns within the horizon and is dropped; once the
-    # watermark has passed "a"'s horizon and its state was dropped in a later
-    # batch, "a" returning counts again.
-    rows = [(1, "a", "2026-01-01 00:00:00"), (2, "b", "2026-01-02 00:00:00"),
-            (3, "b", "2026-01-05 00:00:00"), (4, "c", "2026-03-05 00:00:00"),
-            (5, "d", "2026-03-06 00:00:00"), (6, "a", "2026-03-10 00:00:00")]
+def test_bounded_dedup_forgets_by_last_sighting(spark):
+    # Invented feed, a file a row: "a" comes every 20 days and is known throughout; "b" stays away for 40 days.
+    rows = [(1, "a", "2026-01-01"), (2, "b", "2026-01-02"), (3, "a", "2026-01-21"), (4, "a", "2026-02-10"),
+            (5, "b", "2026-02-11"), (6, "a", "2026-03-02"), (7, None, "2026-03-02"), (8, None, "2026-03-03")]
     df = spark.createDataFrame(rows, "ingest_seq bigint, job_id string, scraped_at string").withColumn(
         "scraped_at", F.col("scraped_at").cast("timestamp_ntz")
     )
     raw = df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
                       for f in RAW_SCHEMA.fields])
     folder = tempfile.mkdtemp(prefix="hirescope-feed-")
-    for i in range(6):
+    for i in range(8):
         raw.filter(F.col("ingest_seq") == i + 1).coalesce(1).write.parquet(f"{folder}/p{i}")
     out = tempfile.mkdtemp(prefix="hirescope-out-")
-    stream_in_two_goes(spark, folder, lambda s: fd.dedup_within(s, "30 days"), fd.append_to, f"{out}/t", f"{out}/c")
-    kept = sorted(r["ingest_seq"] for r in spark.read.parquet(f"{out}/t").collect())
-    assert kept == [1, 2, 4, 5, 6]
+    write = fd.unseen_within_into(f"{out}/t", days=30)
+    stream_in_two_goes(spark, folder, lambda s: s, lambda s, _t, c: fd.run_batches(s, write, c), None, f"{out}/c")
+    kept = sorted(r["ingest_seq"] for r in fd.read_first_arrivals(spark, f"{out}/t", ["ingest_seq"]).collect())
+    assert kept == [1, 2, 5, 7]
+    seen = {r["job_id"] for r in spark.read.parquet(f"{out}/t/seen/1").collect()}
+    assert seen == {"a", "b", None}
