@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirescope.functions.columns import elapsed_micros, extract_country, flag_internship
+from hirescope.functions.columns import elapsed_micros, extract_country, flag_internship, parse_applicants
 from hirescope.operators.cleaning import first_arrival
 from hirescope.schema import conform_raw
 
@@ -104,3 +104,60 @@ def time_to_fill(raw: DataFrame) -> DataFrame:
         F.avg("days").alias("avg_days"),
         F.percentile(F.when(F.col("again"), F.col("days")), F.lit(0.5)).alias("median_days"),
     )
+
+
+def applicant_growth(raw: DataFrame) -> DataFrame:
+    """How fast applicants gather: ``job_id, first_applicants, last_applicants, days, per_day``.
+
+    Compares the first and the last sighting that show a number of applicants;
+    postings without two such times are left out.
+    """
+    counted = raw.select("job_id", "scraped_at", "ingest_seq", parse_applicants("applicant_count").alias("applicants"))
+    order, seen = F.struct("scraped_at", "ingest_seq"), F.struct("applicants", "scraped_at")
+    ends = (
+        counted.filter(F.col("job_id").isNotNull() & F.col("applicants").isNotNull())
+        .groupBy("job_id")
+        .agg(F.min_by(seen, order).alias("first"), F.max_by(seen, order).alias("last"))
+        .filter(F.col("first.scraped_at") < F.col("last.scraped_at"))
+    )
+    days = elapsed_micros(F.col("first.scraped_at"), F.col("last.scraped_at")) / 86_400_000_000
+    return ends.select(
+        "job_id",
+        F.col("first.applicants").alias("first_applicants"),
+        F.col("last.applicants").alias("last_applicants"),
+        days.alias("days"),
+        ((F.col("last.applicants") - F.col("first.applicants")) / days).alias("per_day"),
+    )
+
+
+WORKPLACES = ["On-site", "Hybrid", "Remote"]
+CONTRACTS = ["Full-time", "Part-time", "Contract", "Temporary", "Internship", "Working student"]
+
+
+def posting_attributes(raw: DataFrame) -> DataFrame:
+    """Each posting's insight labels by kind: ``job_id, workplace, contract_type, company_size, skills``.
+
+    The first label of a kind counts, whatever its case. Skills come from every
+    "Skills: a, b, +3 more" label, each once, without the "+N more".
+    """
+    trimmed = F.transform(F.filter("job_insights", lambda x: x.isNotNull()), lambda x: F.trim(x))
+    labels = F.coalesce(trimmed, F.array().cast("array<string>"))
+
+    def one_of(names: list[str]) -> Column:
+        known = F.array(*[F.lit(n) for n in names])
+        fits = F.transform("labels", lambda x: F.get(F.filter(known, lambda n: F.lower(n) == F.lower(x)), 0))
+        return F.get(F.filter(fits, lambda n: n.isNotNull()), 0)
+
+    size = F.get(F.filter("labels", lambda x: F.lower(x).endswith(" employees")), 0)
+    lists = F.filter("labels", lambda x: F.lower(x).startswith("skills:"))
+    items = F.flatten(F.transform(lists, lambda x: F.transform(F.split(F.substr(x, F.lit(8)), ","), lambda y: F.trim(y))))
+    named = F.filter(items, lambda x: (x != "") & ~x.rlike(r"(?i)^\+[0-9]+ more$"))
+    lowered = F.transform("named", F.lower)
+    firsts = first_arrival(conform_raw(raw), "job_id", ["ingest_seq"]).select("job_id", labels.alias("labels"))
+    return firsts.withColumn("named", named).select(
+        "job_id",
+        one_of(WORKPLACES).alias("workplace"),
+        one_of(CONTRACTS).alias("contract_type"),
+        F.regexp_replace(size, "(?i) employees$", "").alias("company_size"),
+        F.filter("named", lambda x, i: F.array_position(lowered, F.lower(x)) == i + 1).alias("skills"),
+    )

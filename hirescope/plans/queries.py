@@ -217,3 +217,11 @@ def company_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def time_to_fill(spark: SparkSession, source_dir: str) -> DataFrame:
     return ins.time_to_fill(tables.raw_postings(spark, source_dir))
+
+
+def applicant_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ins.applicant_growth(tables.raw_postings(spark, source_dir))
+
+
+def posting_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ins.posting_attributes(tables.raw_postings(spark, source_dir))
