@@ -9,7 +9,8 @@ are enough. A candidate becomes a link only if the two full sets are similar.
 Documents with equal sets count as one until the end, so exact copies cost nothing.
 Groups of near copies never form all their pairs: neighbours grow with the documents,
 links are confirmed first towards each document's smallest candidate, and pairs that
-other links have joined by then are left out.
+other links have joined by then are left out. Where a region holds more documents than
+neighbours can cover, those that are not yet in one component are then all compared.
 
 Defined cases: a null or empty text has no set and is linked with nothing; so is a
 row with a null id, which gets a null component and is kept. Repeated rows are copies
@@ -34,6 +35,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 #: Rounds that confirm one link per document, before all that are left are confirmed.
 HUB_ROUNDS = 2
+#: Nodes of crowded regions that are compared with as many others in one task.
+BLOCK_NODES = 2000
 #: A set that more than one in so many rows has is crowded: its rows are dealt over SALTS join keys.
 CROWDED = 500
 SALTS = 256
@@ -98,19 +101,27 @@ def sketch(docs: DataFrame, keep: list[str], words: int = SHINGLE_WORDS) -> Data
     return map_texts(docs, measure, "n_shingles long, node binary, signature binary", keep)
 
 
-def neighbours(nodes: DataFrame) -> DataFrame:
-    """Candidate pairs ``a`` < ``b``: neighbours in some tree that share MIN_DEPTH values or more."""
+def in_trees(nodes: DataFrame, *columns: str) -> DataFrame:
+    """Each node once per tree: ``columns``, ``tree``, its ``path`` there and the ``region`` of the first MIN_DEPTH values."""
     width = 2 * DEPTH
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
-    branch = F.substring("signature", F.col("tree") * width + 1, F.lit(width))
-    prefix = F.substring("path", 1, 2 * MIN_DEPTH)
-    rows = nodes.select("node", "n_shingles", "signature", trees.alias("tree")).select("node", "n_shingles", "tree", branch.alias("path"))
-    order = Window.partitionBy("tree", prefix).orderBy("path", "node")
+    path = F.substring("signature", F.col("tree") * width + 1, F.lit(width))
+    rows = nodes.select(*columns, "signature", trees.alias("tree")).select(*columns, "tree", path.alias("path"))
+    return rows.withColumn("region", F.xxhash64("tree", F.substring("path", 1, 2 * MIN_DEPTH)))
+
+
+def neighbours(nodes: DataFrame) -> DataFrame:
+    """Neighbours ``a`` < ``b`` that share MIN_DEPTH values or more in some tree, and whether their sizes are ``alike``.
+
+    Nodes with one path lie in the same order in each tree, so a large group has few distinct pairs.
+    What these leave apart, ``join_crowds`` compares in full.
+    """
+    order = Window.partitionBy("region").orderBy("path", "node")
     following = [F.lead(F.struct("node", "n_shingles"), distance).over(order) for distance in (1, 2)]
-    near = rows.withColumn("near", F.array(*following))
+    near = in_trees(nodes, "node", "n_shingles").withColumn("near", F.array(*following))
     found = near.select("node", "n_shingles", F.explode("near").alias("other")).where("other IS NOT NULL")
-    sizes = F.least("n_shingles", "other.n_shingles") * 100 >= F.greatest("n_shingles", "other.n_shingles") * MIN_PERCENT
-    return found.where(sizes).select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
+    alike = F.least("n_shingles", "other.n_shingles") * 100 >= F.greatest("n_shingles", "other.n_shingles") * MIN_PERCENT
+    return found.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"), alike.alias("alike")).distinct()
 
 
 def _stored(frame: DataFrame, path: str) -> DataFrame:
@@ -148,6 +159,68 @@ def link_nodes(pairs: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     return roots
 
 
+def links_across(part: pa.Table) -> pa.Table:
+    """Links between nodes of different components that share a region, in one pair of blocks.
+
+    Only nodes ``outside`` some region's largest component are compared with the others.
+    A node needs one link to each component.
+    """
+    node, outside, block = part.column("node"), part.column("outside").to_numpy(), part.column("block").to_numpy()
+    root = np.unique(part.column("root").to_numpy(), return_inverse=True)[1]
+    lists = [part.column(c).combine_chunks() for c in ("shingles", "regions")]
+    (sizes, in_regions), (shingles, regions) = ([x.value_lengths().to_numpy() for x in lists], [x.flatten().to_numpy() for x in lists])
+    distinct, codes = np.unique(shingles, return_inverse=True)
+    starts, region_starts = np.cumsum(sizes) - sizes, np.cumsum(in_regions) - in_regions
+    order = np.argsort(regions, kind="stable")
+    members, in_order = np.repeat(np.arange(len(node)), in_regions)[order], regions[order]
+    first, last = (np.searchsorted(in_order, regions, side) for side in ("left", "right"))
+    own, links = np.zeros(len(distinct), bool), []
+    across, tested = len(np.unique(block)) > 1, np.zeros(len(node), bool)
+    for x in np.flatnonzero(outside):
+        tested[x] = True
+        met = np.zeros(len(node), bool)
+        for at in range(region_starts[x], region_starts[x] + in_regions[x]):
+            met[members[first[at] : last[at]]] = True
+        met &= ~tested & (root != root[x]) & (100 * np.minimum(sizes, sizes[x]) >= MIN_PERCENT * np.maximum(sizes, sizes[x]))
+        others = np.flatnonzero(met & (block != block[x]) if across else met)
+        if not len(others):
+            continue
+        mine, length = codes[starts[x] : starts[x] + sizes[x]], sizes[others].astype(np.int64)
+        own[mine] = True
+        begin = np.cumsum(length) - length
+        both = np.add.reduceat(own[codes[np.arange(length.sum()) + np.repeat(starts[others] - begin, length)]], begin, dtype=np.int64)
+        own[mine] = False
+        similar = others[100 * both >= MIN_PERCENT * (length + sizes[x] - both)]
+        links += [(x, y) for y in similar[np.unique(root[similar], return_index=True)[1]]]
+    ends = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": node.take(pa.array(ends[:, 0])), "b": node.take(pa.array(ends[:, 1]))})
+
+
+def join_crowds(nodes: DataFrame, sets: DataFrame, roots: DataFrame, folder: str) -> DataFrame:
+    """``roots`` after comparing all nodes that share a region in some tree but no component yet.
+
+    Regions of three nodes or fewer are left out, as all their pairs are neighbours. Nodes
+    are dealt into blocks of about BLOCK_NODES, and each pair of blocks that meet in a region
+    is a task of its own: no pairs are listed, and no region has to fit into one task.
+    """
+    placed = nodes.join(sets.select("node"), "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rows = in_trees(placed, "node", "root").drop("tree", "path")
+    parts = rows.groupBy("region", "root").agg(F.count("*").alias("n"))
+    regions = parts.groupBy("region").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.sum("n").alias("n"), F.count("*").alias("parts"))
+    mixed = rows.join(regions.where("n > 3 AND parts > 1").select("region", "largest"), "region")
+    mixed = _stored(mixed.select("region", "node", "root", (F.col("root") != F.col("largest")).alias("outside")), f"{folder}/regions")
+    blocks = mixed.select("node").distinct().count() // BLOCK_NODES + 1
+    dealt = mixed.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks)))
+    meeting = dealt.groupBy("region").agg(F.collect_set("block").alias("all"), F.collect_set(F.when(F.col("outside"), F.col("block"))).alias("of_outside"))
+    partners = F.array_distinct(F.flatten(F.collect_set(F.when(F.col("outside"), F.col("all")).otherwise(F.col("of_outside")))))
+    crowded = dealt.join(meeting, "region").groupBy("node", "root", "block").agg(F.max("outside").alias("outside"), F.collect_set("region").alias("regions"), partners.alias("partners"))
+    units = crowded.join(sets, "node").withColumn("partner", F.explode("partners")).drop("partners")
+    units = units.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    links = units.groupBy("low", "high").applyInArrow(links_across, "a binary, b binary")
+    links = _stored(links, f"{folder}/links-across")
+    return connected_components(links.union(roots.select("node", "root")))
+
+
 def join_copies(marked: DataFrame, of_nodes: DataFrame) -> DataFrame:
     """Every row of ``marked`` with its node's ``component_id``, null for rows without a set.
 
@@ -175,8 +248,8 @@ def group_documents(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     real = marked.where("n_shingles > 0 AND doc_id IS NOT NULL")
     of_node = [F.min(F.struct("doc_id", "text_key")).alias("first"), F.min_by("signature", "doc_id").alias("signature"), F.max("n_shingles").alias("n_shingles"), F.count("*").alias("copies")]
     nodes = _stored(real.groupBy("node").agg(*of_node), f"{folder}/nodes")
-    pairs = _stored(neighbours(nodes), f"{folder}/pairs")
-    paired = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    near = _stored(neighbours(nodes), f"{folder}/pairs")
+    paired = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
     wanted = nodes.join(paired, "node").select("node", "first.doc_id", "first.text_key")
 
     def measure(part: pa.RecordBatch) -> dict[str, pa.Array]:
@@ -186,7 +259,7 @@ def group_documents(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     texts = keyed.join(wanted, ["doc_id", "text_key"]).select("node", "text")
     full = map_texts(texts, measure, "shingles array<long>", ["node"])
     sets = _stored(full.groupBy("node").agg(F.first("shingles").alias("shingles")), f"{folder}/sets")
-    roots = link_nodes(pairs, sets, folder)
+    roots = join_crowds(nodes, sets, link_nodes(near.where("alike").select("a", "b"), sets, folder), folder)
     firsts = nodes.select("node", F.col("first.doc_id").alias("doc_id")).join(roots, "node")
     smallest = firsts.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     of_linked = firsts.join(smallest, "root").select("node", "component_id")

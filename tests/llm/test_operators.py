@@ -136,6 +136,17 @@ def test_near_duplicates_equal_brute_force(docs, rows):
         assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), group[r.doc_id], group[r.doc_id] == r.doc_id)
 
 
+def test_near_duplicates_are_found_in_a_crowd(spark, monkeypatch):
+    """Made-up texts that share 76 % of their words, among which each of ten pairs shares 80 %."""
+    monkeypatch.setattr(neardup, "BLOCK_NODES", 100)  # so that pairs lie in different blocks, too
+    rows = []
+    for i in range(300):
+        shared = [f"pair{i // 2}word{k}" for k in range(6)] if i < 20 else [f"own{i}word{k}" for k in range(6)]
+        rows.append((i, " ".join([f"common{k}" for k in range(190)] + shared + [f"only{i}word{k}" for k in range(24)])))
+    found = neardup.group_documents(spark.createDataFrame(rows, "doc_id long, text string"), words=1).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 if i < 20 else i for i in range(300)}
+
+
 def test_fertility_counts_equal_plain_counts(docs, rows):
     found = fertility.rule_documents(docs.where("doc_id >= 8"), ["doc_id"]).toPandas().set_index("doc_id")
     for doc_id, text, *_ in rows:
