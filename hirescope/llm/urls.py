@@ -1,31 +1,29 @@
 """URL filter: explicit rules first, then a tree of path templates per host.
 
 A path's segments lead down the host's tree. A segment keeps a branch of its own
-only if it holds a fair share of its parent's pages and their labels differ clearly
-from the parent's; variable segments such as numbers, and branches that are
+only if it has enough labelled pages and their labels differ clearly from the
+parent's, however small its share of the pages; variable segments such as numbers, and branches that are
 statistically alike, fall together into one wildcard. What is left are templates,
 each with its labelled pages, and a template whose share of good pages, smoothed
 towards that of all pages, is too low is blocked.
 
-Everything is a DataFrame expression. Pages with a null url or one without ``://``
+The tree goes as deep as the paths do. Everything is a DataFrame expression. Pages with a null url or one without ``://``
 have an empty host and path and share one template; pages without a label only do
 not count in shares. Repeated rows are judged alike; an empty table gives no rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.session import table_path
+from hirescope.session import new_work_dir, table_path
 
 WILDCARD = "*"
-#: Path segments that templates tell apart; what follows counts as one wildcard.
-LEVELS = 3
-#: Share of its parent's pages that a branch of its own needs, and labelled pages that it or a blocked template needs.
-BRANCH_SHARE = 0.05
+#: Labelled pages that a branch of its own or a blocked template needs.
 BRANCH_LABELS = 5
 #: Standard errors by which a branch's share of bad pages must differ from its parent's.
 BRANCH_ERRORS = 1.96
@@ -69,28 +67,34 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column
     return F.coalesce(*fits) if fits else F.lit(None).cast("struct<rule: string, verdict: string>")
 
 
-def add_templates(pages: DataFrame, levels: int = LEVELS) -> DataFrame:
-    """Add ``template`` to pages with ``host``, ``path`` and ``bad`` (1, 0 or null without a label)."""
+def add_templates(pages: DataFrame) -> DataFrame:
+    """Add ``template`` to pages with ``host``, ``path`` and ``bad`` (1, 0 or null without a label).
+
+    Each level is stored with the pages that reach it, until no path has segments left.
+    """
+    spark, folder = pages.sparkSession, new_work_dir(pages.sparkSession, "templates")
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    found = pages.withColumn("_segments", segments).withColumn("template", F.lit(""))
-    for level in range(levels):
-        segment = F.coalesce(F.get("_segments", F.lit(level)), F.lit(""))
-        found = found.withColumn("_segment", segment)
-        counts = [F.count("*").alias("n"), F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")]
+    found, ended, level = pages.withColumns({"_segments": segments, "template": F.lit("")}), [], 0
+    while True:
+        found = found.withColumn("_segment", F.coalesce(F.get("_segments", F.lit(level)), F.lit("")))
+        ended.append(found.where("_segment = ''").drop("_segments", "_segment"))
+        if found.where("_segment <> ''").isEmpty():
+            return reduce(DataFrame.unionByName, ended)
+        counts = [F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")]
         children = found.groupBy("host", "template", "_segment").agg(*counts)
-        parents = children.groupBy("host", "template").agg(*(F.sum(c).alias(f"all_{c}") for c in ("n", "labelled", "bad")))
+        parents = children.groupBy("host", "template").agg(*(F.sum(c).alias(f"all_{c}") for c in ("labelled", "bad")))
         share = F.col("all_bad") / F.greatest("all_labelled", F.lit(1))
         error = F.sqrt(share * (1 - share) / F.greatest("labelled", F.lit(1)))
         apart = F.abs(F.col("bad") / F.greatest("labelled", F.lit(1)) - share) > BRANCH_ERRORS * error
         own = (
             children.join(parents, ["host", "template"])
-            .where((F.col("n") >= BRANCH_SHARE * F.col("all_n")) & (F.col("labelled") >= BRANCH_LABELS) & apart & (F.col("_segment") != ""))
+            .where((F.col("labelled") >= BRANCH_LABELS) & apart & (F.col("_segment") != ""))
             .select("host", "template", "_segment", F.col("_segment").alias("_own"))
         )
-        branch = F.when(F.col("_segment") == "", "").otherwise(F.concat(F.lit("/"), F.coalesce("_own", F.lit(WILDCARD))))
-        found = found.join(own, ["host", "template", "_segment"], "left").withColumn("template", F.concat("template", branch)).drop("_own")
-    deeper = F.when(F.size("_segments") > levels, f"/{WILDCARD}").otherwise("")
-    return found.withColumn("template", F.concat("template", deeper)).drop("_segments", "_segment")
+        branch = F.concat("template", F.lit("/"), F.coalesce("_own", F.lit(WILDCARD)))
+        deeper = found.where("_segment <> ''").join(own, ["host", "template", "_segment"], "left").withColumn("template", branch)
+        deeper.drop("_own", "_segment").write.parquet(f"{folder}/{level}")
+        found, level = spark.read.parquet(f"{folder}/{level}"), level + 1
 
 
 def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:

@@ -206,6 +206,15 @@ def test_url_rules_and_templates(spark):
     assert {(found[100 + i]["template"], found[100 + i]["verdict"]) for i in range(200)} == {("/spam/*", "block"), ("/news/*", "allow")}
 
 
+def test_small_and_deep_url_sections_are_judged_by_themselves(spark):
+    """Made-up pages: one of 40 sections is bad, and on another host one of two folders at the fifth level."""
+    pages = [(i, f"http://wide.org/section{i % 40}/{i}", int(i % 40 == 7)) for i in range(4000)]
+    pages += [(5000 + i, f"http://deep.org/a/b/c/d/{('spam', 'news', 'blog', 'wiki')[i % 4]}/{i}", int(i % 4 == 0)) for i in range(400)]
+    found = urls.judge_pages(spark.createDataFrame(pages, "page_id long, url string, bad int")).collect()
+    assert len(found) == len(pages)
+    assert {r["page_id"] for r in found if r["verdict"] == "block"} == {i for i, _, bad in pages if bad}
+
+
 def test_mixing_gives_shortages_to_siblings_first(spark):
     sizes = {("a", "x"): 100, ("a", "y"): 1000, ("b", "z"): 5000}
     rows = [(i, "w " * 10, d, s) for (d, s), n in sizes.items() for i in range(n // 10)]
