@@ -37,8 +37,10 @@ from hirescope.session import table_path
 LEAST, GRAM = 50, 24
 #: Gram positions in a string, besides the first.
 REACH = LEAST - GRAM
-#: Bytes of text in a block, about; and anchors from which the strings around them are dealt out one by one.
-BLOCK_BYTES, CROWDED = 16 << 20, 5000
+#: Bytes of text in a block, about, and buckets for each block: a bucket sorts several suffixes for each byte that it gets.
+BLOCK_BYTES, BUCKETS = 8 << 20, 4
+#: Anchors from which the strings around them are dealt out one by one.
+CROWDED = 5000
 #: Bytes kept for the text around an anchor, and depth of the first sort.
 ROOM, SHALLOW = 80, 16
 #: Positions handled at once.
@@ -357,11 +359,12 @@ def remove_passages(docs: DataFrame, block_bytes: int = BLOCK_BYTES, crowded: in
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
+    buckets = BUCKETS * blocks
     texts = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")).repartition(blocks, "block")
     by_block = texts.groupBy("block")
-    grams = by_block.applyInArrow(lambda t: send_grams(t, blocks), _ddl(_GRAMS))
+    grams = by_block.applyInArrow(lambda t: send_grams(t, buckets), _ddl(_GRAMS))
     shared = grams.groupBy("bucket").applyInArrow(lambda t: share_grams(t, crowded), _ddl(_SHARED))
-    items = by_block.cogroup(shared.groupBy("block")).applyInArrow(lambda t, s: send_items(t, s, blocks), _ddl(_ITEMS))
+    items = by_block.cogroup(shared.groupBy("block")).applyInArrow(lambda t, s: send_items(t, s, buckets), _ddl(_ITEMS))
     spans = items.groupBy("bucket").applyInArrow(find_spans, _ddl(_SPANS))
     return by_block.cogroup(spans.groupBy("block")).applyInArrow(cut_spans, _CUT.format(docs.schema["doc_id"].dataType.simpleString()))
 
