@@ -44,7 +44,7 @@ CROWDED = 5000
 #: Bytes kept for the text around an anchor, and depth of the first sort.
 ROOM, SHALLOW = 80, 16
 #: Positions handled at once.
-AT_ONCE = 1 << 21
+AT_ONCE = 1 << 19
 NO_ID = np.iinfo(np.int64).min
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)]
 
@@ -100,7 +100,8 @@ class Texts:
             at = (least[strings] & low).astype(np.int64)
             new = np.flatnonzero(np.append(True, np.diff(at) != 0))
             last = np.append(new[1:], len(at)) - 1
-            found.append((hashes[at[new]], strings[new] + a, strings[last] + a))
+            keys = _mixed(hashes[at[new]], _ODD[1], 2)  # anchors have small hashes, which would all go to the first buckets
+            found.append((keys * _ODD[1], strings[new] + a, strings[last] + a))
         if not found:
             return np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 3
         keys, first, last = map(np.concatenate, zip(*found))
