@@ -107,16 +107,19 @@ def parse_applicants(applicant_count: str | Column) -> Column:
     return F.when(digits != "", digits.try_cast("long"))
 
 
+# The number at the start of a text, after ASCII white space.
+NUMBER_PATTERN = r"^[ \t-\r]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
+
+
 def leading_number(applicant_count: str | Column) -> Column:
     """Numeric value of the text the way a SQL store averages text.
 
-    The decimal digits at the very start, after optional white space, as a
-    double; 0 when the text starts otherwise ("over 100 applicants" is 0);
+    The longest start that reads as a decimal number ("2.5 applicants" is 2.5, "1e3"
+    1000) as a double; 0 when the text starts otherwise ("over 100 applicants" is 0);
     null for null.
     """
-    text = _c(applicant_count)
-    digits = F.regexp_extract(text, r"^\s*([0-9]+)", 1)
-    value = F.when(digits == "", F.lit(0.0)).otherwise(digits.try_cast("double"))
+    text = _c(applicant_count).cast("string")
+    value = F.coalesce(F.regexp_extract(text, NUMBER_PATTERN, 1).try_cast("double"), F.lit(0.0))
     return F.when(text.isNotNull(), value)
 
 

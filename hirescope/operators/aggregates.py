@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirescope.functions.columns import leading_number, parse_applicants
+from hirescope.functions.columns import NUMBER_PATTERN, leading_number, parse_applicants
 from hirescope.operators.cleaning import with_jobs
 from hirescope.operators.common import count_rows, ranked_top
 
@@ -92,7 +92,7 @@ def summary_stats(jobs: DataFrame) -> DataFrame:
     """The report's six headline figures in one scan.
 
     avg_applicants averages each applicant text's leading number (0 for text
-    that does not start with digits), as a SQL store averages a text column,
+    that does not start with one), as a SQL store averages a text column,
     rounded half to even to one decimal.
     """
     return _headline(jobs, leading_number("applicant_count"))
@@ -260,7 +260,7 @@ FROM jobs
 
 SUMMARY_STATS_SQL = with_jobs(_HEADLINE_SQL.format(value=(
     "CASE WHEN applicant_count IS NOT NULL THEN coalesce(CAST(nullif(regexp_extract("
-    "applicant_count, '^\\s*([0-9]+)', 1), '') AS DOUBLE), 0.0) END")))
+    f"applicant_count, '{NUMBER_PATTERN}', 1), '') AS DOUBLE), 0.0) END")))
 
 SUMMARY_STATS_PARSED_SQL = with_jobs(_HEADLINE_SQL.format(value=(
     "CAST(nullif(regexp_extract(applicant_count, '([0-9]+)', 1), '') AS BIGINT)")))

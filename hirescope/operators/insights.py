@@ -81,7 +81,7 @@ def company_variants(jobs: DataFrame) -> DataFrame:
     first, so a company with very many postings is one row when grouped.
     """
     counts = jobs.filter(F.col("company").isNotNull()).groupBy("company").agg(F.count(F.lit(1)).alias("job_count"))
-    grouped = counts.withColumn("company_group", F.regexp_replace(F.lower("company"), " +$", ""))
+    grouped = counts.withColumn("company_group", F.rtrim(F.lower("company")))
     spellings = F.count(F.lit(1)).over(Window.partitionBy("company_group"))
     return grouped.withColumn("spellings", spellings).filter("spellings > 1").select("company_group", "company", "job_count")
 

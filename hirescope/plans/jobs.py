@@ -14,14 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.operators import aggregates as agg
+from hirescope.operators import openings as op
 from hirescope.operators import quality as qa
 from hirescope.operators import report as rp
 from hirescope.operators import runs as rn
 from hirescope.operators.cleaning import clean_jobs, clean_jobs_sql, derive_postings, first_arrival
+from hirescope.operators.listings import with_parsed_applicants
 from hirescope.schema import CLEAN_COLUMNS
 from hirescope.session import new_work_dir
 from hirescope.sources import jobs_store, sinks, tables
 from hirescope.sources import json_batches as jb
+from hirescope.sources.versions import replace_table, stored_table
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +47,8 @@ def export_clean_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 def clustered_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the jobs table clustered for lookups and return it read back."""
     out = new_work_dir(spark, "jobs_clustered")
-    return sinks.write_clustered_jobs(clean_jobs(tables.raw_postings(spark, source_dir)), out)
+    jobs = replace_table(clean_jobs(tables.raw_postings(spark, source_dir)), f"{out}/cleaned")
+    return sinks.write_clustered_jobs(jobs, f"{out}/jobs")
 
 
 # The standing ad-hoc query of the console summary, run through run_sql.
@@ -63,7 +67,7 @@ def latest_run_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the jobs table with the latest run's cleaned rows and return it."""
     out = new_work_dir(spark, "jobs_latest_run")
     raw = tables.raw_postings(spark, source_dir)
-    return sinks.replace_table(rn.latest_run_jobs(raw, tables.scrape_runs(spark, source_dir)), out)
+    return replace_table(rn.latest_run_jobs(raw, tables.scrape_runs(spark, source_dir)), out)
 
 
 def upsert_jobs_by_run(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
@@ -76,7 +80,7 @@ def jobs_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the versioned change history of every posting and return it."""
     out = new_work_dir(spark, "jobs_history")
     history = rn.jobs_history(tables.raw_postings(spark, source_dir), tables.scrape_runs(spark, source_dir))
-    return sinks.replace_table(history, out)
+    return replace_table(history, out)
 
 
 def validate_raw_postings(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
@@ -86,16 +90,16 @@ def validate_raw_postings(spark: SparkSession, source_dir: str, out: str | None
     """
     out = out or new_work_dir(spark, "raw_validated")
     passed, quarantine = qa.validate_raw_postings(tables.raw_postings(spark, source_dir))
-    sinks.replace_table(passed, f"{out}/passed")
-    return sinks.replace_table(quarantine, f"{out}/quarantine")
+    replace_table(passed, f"{out}/passed")
+    return replace_table(quarantine, f"{out}/quarantine")
 
 
 def ingest_json_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parse every landed file into raw posting rows; broken files go to quarantine."""
     out = new_work_dir(spark, "json_ingest")
     rows, quarantine = jb.ingest_json_batches(tables.raw_batches(spark, source_dir))
-    sinks.replace_table(quarantine, f"{out}/quarantine")
-    return sinks.replace_table(rows.select(*jb.INGEST_COLUMNS), f"{out}/rows")
+    replace_table(quarantine, f"{out}/quarantine")
+    return replace_table(rows.select(*jb.INGEST_COLUMNS), f"{out}/rows")
 
 
 def resume_json_ingest(
@@ -112,10 +116,10 @@ def refresh_from_json(spark: SparkSession, source_dir: str) -> DataFrame:
     """The refresh from landed JSON files: parse, quarantine, clean, replace the table, export CSV."""
     out = new_work_dir(spark, "json_refresh")
     rows, quarantine = jb.ingest_json_batches(tables.raw_batches(spark, source_dir))
-    sinks.replace_table(quarantine, f"{out}/quarantine")
+    replace_table(quarantine, f"{out}/quarantine")
     firsts = first_arrival(rows, "job_id", ["landed_at", "batch_id", "position"])
     cleaned = derive_postings(firsts, ("batch_id", "position")).select(*JSON_JOBS_COLUMNS)
-    stored = sinks.replace_table(cleaned, f"{out}/jobs")
+    stored = replace_table(cleaned, f"{out}/jobs")
     sinks.export_clean_csv(stored.withColumn("ingest_seq", F.lit(None).cast("long")), f"{out}/jobs_csv")
     return stored
 
@@ -132,20 +136,46 @@ REFRESH_FROM_JSON_SQL = clean_jobs_sql(
 def markdown_report_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Render and write the report over the cleaned jobs table; return its lines."""
     out = new_work_dir(spark, "report")
-    jobs = sinks.replace_table(clean_jobs(tables.raw_postings(spark, source_dir)), f"{out}/jobs")
+    jobs = replace_table(clean_jobs(tables.raw_postings(spark, source_dir)), f"{out}/jobs")
     report = rp.markdown_report(jobs, datetime.now())
-    stored = sinks.replace_table(report, f"{out}/lines")
+    stored = replace_table(report, f"{out}/lines")
     sinks.write_report(stored, f"{out}/report_md")
     return stored
 
 
-def weekly_refresh(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+def load_jobs(raw: DataFrame, place: str, integer_applicants: bool = True) -> DataFrame:
+    """Clean a raw batch and make it the jobs table at ``place``, which later sessions read.
+
+    ``integer_applicants`` stores the number in each applicant text instead of the text.
+    """
+    jobs = clean_jobs(raw)
+    return replace_table(with_parsed_applicants(jobs) if integer_applicants else jobs, place)
+
+
+def lasting_jobs_table(spark: SparkSession, source_dir: str, place: str | None = None) -> DataFrame:
+    """Load the folder's postings into the jobs table at ``place`` and read it from there."""
+    place = place or new_work_dir(spark, "jobs_table")
+    load_jobs(tables.raw_postings(spark, source_dir), place)
+    return stored_table(spark, place)
+
+
+def query_jobs(spark: SparkSession, place: str, query: str = STANDING_SQL, args: dict | None = None) -> DataFrame:
+    """Run a SQL statement over the jobs table stored at ``place``."""
+    return sinks.run_sql(spark, stored_table(spark, place), query, args)
+
+
+def report_jobs(spark: SparkSession, place: str, out: str, as_of: datetime | None = None) -> None:
+    """Write the report on the jobs table stored at ``place`` to ``out``."""
+    sinks.write_report(rp.markdown_report(stored_table(spark, place), as_of or datetime.now()), out)
+
+
+def weekly_refresh(spark: SparkSession, source_dir: str, out: str | None = None, integer_applicants: bool = False) -> DataFrame:
     """The weekly job over the folder's raw postings; see :func:`refresh_batch`."""
     out = out or new_work_dir(spark, "weekly_refresh")
-    return refresh_batch(tables.raw_postings(spark, source_dir), out)
+    return refresh_batch(tables.raw_postings(spark, source_dir), out, integer_applicants=integer_applicants)
 
 
-def refresh_batch(raw: DataFrame, out: str, as_of: datetime | None = None) -> DataFrame:
+def refresh_batch(raw: DataFrame, out: str, as_of: datetime | None = None, integer_applicants: bool = False) -> DataFrame:
     """Back up the raw batch, clean it, replace the jobs table, export, summarise and report.
 
     Returns the stored jobs table. Every output under ``out`` is replaced,
@@ -153,21 +183,27 @@ def refresh_batch(raw: DataFrame, out: str, as_of: datetime | None = None) -> Da
     only its own. An empty batch gives an empty table.
     """
     sinks.backup_raw_json(raw, f"{out}/raw_backup")
-    stored = sinks.replace_table(clean_jobs(raw), f"{out}/jobs")
+    stored = load_jobs(raw, f"{out}/jobs", integer_applicants)
     sinks.export_clean_csv(stored, f"{out}/jobs_csv")
-    sinks.replace_table(agg.jobs_per_country(stored), f"{out}/console/jobs_per_country")
-    sinks.replace_table(agg.jobs_per_company(stored, 10), f"{out}/console/jobs_per_company")
-    ratio = sinks.replace_table(agg.remote_ratio(stored), f"{out}/console/remote_ratio").first()
+    replace_table(agg.jobs_per_country(stored), f"{out}/console/jobs_per_country")
+    replace_table(agg.jobs_per_company(stored, 10), f"{out}/console/jobs_per_company")
+    ratio = replace_table(agg.remote_ratio(stored), f"{out}/console/remote_ratio").first()
     log.info("weekly refresh: %s", ratio.asDict() if ratio else {})
     sinks.write_report(rp.markdown_report(stored, as_of or datetime.now()), f"{out}/report")
     return stored
 
 
+def distinct_openings(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The opening that each posting advertises, across reposts and spellings."""
+    raw, names = tables.raw_postings(spark, source_dir), tables.place_names(spark, source_dir)
+    return op.distinct_openings(raw, names, work_dir or new_work_dir(spark, "openings"))
+
+
 def _classifier(spark: SparkSession, source_dir: str, label: str, job: str):
     from hirescope.operators import classify as cl
 
     out = new_work_dir(spark, job)
-    jobs = sinks.replace_table(clean_jobs(tables.raw_postings(spark, source_dir)), f"{out}/jobs")
+    jobs = replace_table(clean_jobs(tables.raw_postings(spark, source_dir)), f"{out}/jobs")
     labels = cl.majority_labels(tables.posting_reviews(spark, source_dir), jobs, label)
     trained = cl.train(jobs, labels, categorical=(label != "relevant"))
     trained.model.write().overwrite().save(f"{out}/model")

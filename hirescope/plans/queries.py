@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from hirescope.operators import aggregates as agg
 from hirescope.operators import insights as ins
 from hirescope.operators import listings as lst
+from hirescope.operators import market as mk
+from hirescope.operators import places as pl
+from hirescope.operators import profile as pf
 from hirescope.operators import quality as qa
 from hirescope.operators import report as rp
 from hirescope.operators import runs as rn
@@ -225,3 +228,21 @@ def applicant_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def posting_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
     return ins.posting_attributes(tables.raw_postings(spark, source_dir))
+
+
+def location_normalization(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pl.jobs_per_place(tables.raw_postings(spark, source_dir), tables.place_names(spark, source_dir))
+
+
+def open_postings_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    return mk.open_postings_by_week(tables.raw_postings(spark, source_dir))
+
+
+def search_profile_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    phrases = lst.active_phrases(tables.search_phrases(spark, source_dir))
+    return pf.profile_quality(jobs(spark, source_dir), tables.posting_reviews(spark, source_dir), phrases)
+
+
+def phrase_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    phrases = [p for _, p in lst.active_phrases(tables.search_phrases(spark, source_dir))]
+    return pf.phrase_suggestions(jobs(spark, source_dir), tables.posting_reviews(spark, source_dir), phrases)

@@ -1,18 +1,17 @@
 """Writers for the jobs table, the raw backup and the CSV export.
 
-Every writer replaces its target; none appends. Tables are replaced only once
-the new one is complete (:func:`replace_table`).
+Every writer replaces its target; none appends. Tables that later reads rely on are
+kept by :mod:`hirescope.sources.versions`.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.operators.cleaning import with_jobs
 from hirescope.schema import CLEAN_COLUMNS, RAW_SCHEMA
+from hirescope.sources.layout import curve_key
 
 # Microsecond timestamps without zone in JSON Lines backups.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -39,25 +38,6 @@ CSV_OPTIONS = {
 CSV_COLUMNS = [c for c in CLEAN_COLUMNS if c != "ingest_seq"]
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` and return it read back.
-
-    The new table is written beside the old one and takes its name when it is
-    complete, so a replace that fails leaves the old rows. The old table stays
-    as ``<path>.before-<id>`` until its owner removes it.
-    """
-    spark, mark = df.sparkSession, uuid.uuid4().hex
-    df.write.parquet(f"{path}.new-{mark}")
-    old, new, before = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (path, f"{path}.new-{mark}", f"{path}.before-{mark}"))
-    store = old.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    if store.exists(old) and not store.rename(old, before):
-        raise OSError(f"cannot set aside {path}")
-    if not store.rename(new, old):
-        raise OSError(f"cannot put the new table at {path}")
-    spark.catalog.refreshByPath(path)
-    return spark.read.parquet(path)
-
-
 def backup_raw_json(raw: DataFrame, path: str) -> None:
     """Write the untouched raw batch as JSON Lines, one object per row, nulls explicit."""
     (
@@ -104,25 +84,22 @@ def export_clean_csv(jobs: DataFrame, path: str) -> DataFrame:
     return fields.select("ingest_seq", F.to_csv(F.struct(*CSV_COLUMNS), CSV_OPTIONS).alias("line"))
 
 
-def write_clustered_jobs(
-    jobs: DataFrame, path: str, files: int | None = None, company_ndv: int = 1_000_000
-) -> DataFrame:
+def write_clustered_jobs(jobs: DataFrame, path: str, files: int | None = None, company_ndv: int = 1_000_000) -> DataFrame:
     """Store the jobs table laid out for lookups by country and date, and by company.
 
-    Rows are range-partitioned on (country, posted_date) and sorted within
-    each file, so Parquet min/max statistics let a country-and-date filter
-    skip most files and row groups; a dominant country is spread over many
-    files by date rather than landing in one. A bloom filter on company lets
-    a single-company lookup skip row groups. There is deliberately no folder
-    per country: country is free text, and an empty value would read back as
-    null from a partition folder. ``files`` fixes the number of range
-    partitions; by default adaptive execution sizes them from the data.
+    Rows follow a curve through company, country and date (see
+    :mod:`hirescope.sources.layout`), so a filter on any of them skips most files by
+    their smallest and largest values; a bloom filter on company lets the others skip
+    row groups. There is deliberately no folder per country: country is free text, and
+    an empty value would read back as null from a partition folder. ``files`` fixes the
+    number of files; by default adaptive execution sizes them from the data.
     """
-    keys = ["country", "posted_date", "company", "ingest_seq"]  # the last two split crowded countries
-    ranged = jobs.repartitionByRange(files, *keys) if files else jobs.repartitionByRange(*keys)
+    keys = ["curve", "company", "country", "posted_date", "ingest_seq"]  # the last ones split crowded places of the curve
+    placed = jobs.withColumn("curve", curve_key(jobs, ["company", "country", "posted_date"]))
+    ranged = placed.repartitionByRange(files, *keys) if files else placed.repartitionByRange(*keys)
     (
-        ranged
-        .sortWithinPartitions("country", "posted_date", "company")
+        ranged.sortWithinPartitions("company", "country", "posted_date")
+        .drop("curve")
         .write.mode("overwrite")
         .option("parquet.bloom.filter.enabled#company", "true")
         .option("parquet.bloom.filter.expected.ndv#company", str(company_ndv))
@@ -150,19 +127,27 @@ def create_jobs_table(spark: SparkSession, name: str = "jobs") -> None:
     """Create the empty catalog table for cleaned postings if it is not there yet.
 
     ``created_at`` is filled at load time when an insert leaves it out. Loads
-    with :func:`replace_table` replace files instead; this table is for users
+    with :mod:`hirescope.sources.versions` replace files instead; this table is for users
     who keep the jobs in the session's catalog.
     """
     spark.sql(JOBS_TABLE_DDL.format(name=name))
 
 
 def run_sql(spark: SparkSession, jobs: DataFrame, query: str, args: dict | None = None) -> DataFrame:
-    """Run a user's SQL over the jobs table, visible as the view ``jobs``.
+    """Run a user's SQL over the jobs table, visible to it as the view ``jobs``.
 
-    Values go in as named parameters (``:name``) so quotes in them are safe.
+    Values go in as named parameters (``:name``) so quotes in them are safe. A view
+    ``jobs`` of the caller's own is back in place afterwards.
     """
+    own = spark.table("jobs") if any(t.isTemporary for t in spark.catalog.listTables(pattern="jobs")) else None
     jobs.createOrReplaceTempView("jobs")
-    return spark.sql(query, args or {})
+    try:
+        return spark.sql(query, args or {})
+    finally:
+        if own is None:
+            spark.catalog.dropTempView("jobs")
+        else:
+            own.createOrReplaceTempView("jobs")
 
 
 def _csv_cell_sql(expr: str) -> str:

@@ -30,3 +30,7 @@ def search_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def posting_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "posting_reviews")
+
+
+def place_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "place_names")

@@ -11,6 +11,7 @@ from hirescope.operators.cleaning import clean_jobs
 from hirescope.plans.jobs import refresh_batch
 from hirescope.schema import RAW_SCHEMA
 from hirescope.sources.tables import raw_postings
+from hirescope.sources.versions import stored_table
 
 
 def report_text(out: str) -> str:
@@ -28,7 +29,7 @@ def test_refresh_replaces_and_reports(spark, data_root):
     text = report_text(out)
     assert text.startswith("# ") and "As of 01 June 2026, 08:00." in text
     assert "| **Total Positions** | " in text and "## Internships" in text
-    assert spark.read.parquet(f"{out}/console/remote_ratio").count() == 1
+    assert stored_table(spark, f"{out}/console/remote_ratio").count() == 1
 
     empty = refresh_batch(spark.createDataFrame([], RAW_SCHEMA), out, when)
     assert empty.count() == 0

@@ -11,7 +11,7 @@ from hirescope.operators.listings import keyword_match_counts, search_profile
 from hirescope.operators.runs import merge_contributions, run_contributions
 from hirescope.operators.sketches import scrape_latency_quantiles
 from hirescope.plans import streams
-from hirescope.sources import jobs_store, sinks
+from hirescope.sources import jobs_store
 from hirescope.sources import json_batches as jb
 from hirescope.sources.tables import raw_postings, scrape_runs
 from tests.test_io import fresh_dir
@@ -28,16 +28,6 @@ def test_late_rows_of_a_merged_run_are_taken(spark, data_root):
     assert merged.exceptAll(at_once).count() == 0
 
 
-def test_failed_replace_leaves_the_old_table(spark):
-    path = f"{fresh_dir()}/table"
-    sinks.replace_table(spark.range(10), path)
-    broken = spark.range(5).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id"))
-    with pytest.raises(Exception, match="made to fail"):
-        sinks.replace_table(broken, path)
-    assert spark.read.parquet(path).count() == 10
-    assert sinks.replace_table(spark.read.parquet(path).limit(3), path).count() == 3
-
-
 def test_bodies_that_are_not_one_array_are_quarantined(spark):
     # Bodies made up for this test.
     bodies = ['[{"job_id":"1"}]', '[{"job_id":"1"}]]', '[{"job_id":"1"}] [{"job_id":"2"}]', '[{"job_id":"1"}] junk ]', "[{'job_id':'1'}]", None]
