@@ -105,8 +105,8 @@ def token_entropy(ids: np.ndarray, per_text: np.ndarray) -> np.ndarray:
     return np.where(per_text > 1, (most - spent / np.maximum(per_text, 1)) / most, 1.0)
 
 
-def measure_texts(docs: DataFrame, keep: list[str], vocabulary: str | None = None) -> DataFrame:
-    """The columns ``keep`` with the counts and vocabulary measures of each whole text."""
+def measure_texts(docs: DataFrame, keep: list[str], vocabulary: str | None = None, only_texts: bool = False) -> DataFrame:
+    """The columns ``keep`` with the counts and vocabulary measures of each whole text (``only_texts``: see :func:`map_texts`)."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
     def measure(part: pa.RecordBatch) -> dict[str, np.ndarray | pa.Array]:
@@ -135,7 +135,7 @@ def measure_texts(docs: DataFrame, keep: list[str], vocabulary: str | None = Non
             "script": pa.array(np.array(["other", *SCRIPTS])[np.where(written.any(1), written.argmax(1), 0)]),
         }
 
-    return map_texts(docs, measure, f"{COUNTS}, {MEASURES}", keep)
+    return map_texts(docs, measure, f"{COUNTS}, {MEASURES}", keep, only_texts)
 
 
 def fit_bands(measured: DataFrame) -> DataFrame:
@@ -189,14 +189,14 @@ def judge(measured: DataFrame, bands: DataFrame) -> DataFrame:
     )
 
 
-def rule_documents(docs: DataFrame, keep: list[str], vocabulary: str | None = None) -> DataFrame:
+def rule_documents(docs: DataFrame, keep: list[str], vocabulary: str | None = None, only_texts: bool = False) -> DataFrame:
     """Judge all ``docs`` against bands of their own; ``keep`` names the columns to carry along.
 
     The measures are stored in the session's shared folder, so no text is taken
     apart twice.
     """
     stored = new_work_dir(docs.sparkSession, "fertility")
-    measure_texts(docs, list(dict.fromkeys([*keep, "lang"])), vocabulary).write.parquet(stored)
+    measure_texts(docs, list(dict.fromkeys([*keep, "lang"])), vocabulary, only_texts).write.parquet(stored)
     measured = docs.sparkSession.read.parquet(stored)
     return judge(measured, fit_bands(measured))
 

@@ -164,8 +164,8 @@ def learn_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS, seed: int
     return train(cut[np.cumsum(counts) - counts], labels, languages, seed)
 
 
-def identify(docs: DataFrame, net: ByteNetwork | None, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` with ``lang_pred`` and ``score`` of each whole text."""
+def identify(docs: DataFrame, net: ByteNetwork | None, keep: list[str], only_texts: bool = False) -> DataFrame:
+    """The columns ``keep`` with ``lang_pred`` and ``score`` of each whole text (``only_texts``: see :func:`map_texts`)."""
     tables = net and net.pair_tables()
 
     def measure(part: pa.RecordBatch) -> dict[str, np.ndarray | pa.Array]:
@@ -183,7 +183,7 @@ def identify(docs: DataFrame, net: ByteNetwork | None, keep: list[str]) -> DataF
             "score": np.where(lettered, np.minimum(mean.max(1), 1), 0.0),
         }
 
-    return map_texts(docs, measure, "lang_pred string, score double", keep)
+    return map_texts(docs, measure, "lang_pred string, score double", keep, only_texts)
 
 
 def withheld(doc_id: str = "doc_id") -> Column:

@@ -76,8 +76,9 @@ def mix(
     place = F.struct(*(level.cast("string").alias(p) for level, p in zip(levels, path)))
     key = F.xxhash64(F.lit(seed), "doc_id", "text")
     order = F.shiftrightunsigned(key, 1).cast("double") / 2.0**63
-    docs = docs.withColumn("_place", place).withColumn("_order", order)
-    docs.select("_place.*", "_order", count_words("text").alias("tokens")).write.parquet(f"{folder}/counts")
+    # Whole rows in one column, whatever the names of theirs.
+    rows = docs.select(F.struct("*").alias("row"), place.alias("_place"), order.alias("_order"), count_words("text").alias("tokens"))
+    rows.select("_place.*", "_order", "tokens").write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     leaves = counts.groupBy(*path).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("documents"))
     leaves = leaves.withColumn("room", F.col("tokens") * max_epochs)
@@ -101,12 +102,11 @@ def mix(
     until = F.sum("tokens").over(Window.partitionBy(*path).orderBy("_order")) + F.col("before")
     ends = there.withColumn("until", until).where("until >= rest").groupBy(*path).agg(F.min("_order").alias("end"))
     ends = F.broadcast(ends) if small else ends
-    chosen = docs.alias("d").join(plan.alias("p"), [F.col(f"d._place.{p}").eqNullSafe(F.col(f"p.{p}")) for p in path])
+    chosen = rows.drop("tokens").alias("d").join(plan.alias("p"), [F.col(f"d._place.{p}").eqNullSafe(F.col(f"p.{p}")) for p in path])
     chosen = chosen.join(ends.alias("e"), [F.col(f"d._place.{p}").eqNullSafe(F.col(f"e.{p}")) for p in path], "left")
     passes = F.col("whole") + F.when(F.col("_order") <= F.col("end"), 1).otherwise(0)
     epochs = F.when(passes > 0, F.sequence(F.lit(0), (passes - 1).cast("int")))
-    names = [c for c in docs.columns if c not in ("_place", "_order")]
-    return chosen.select(*(F.col(f"d.`{c}`") for c in names), F.explode(epochs).alias("mix_epoch"))
+    return chosen.select("d.row", F.explode(epochs).alias("mix_epoch")).select("row.*", "mix_epoch")
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-from hirescope.llm.words import Words, split_words, sum_by_text
+from hirescope.llm.words import Words, remember, split_words, sum_by_text
 
 VOCABULARY = "word_bpe_49k.json"
 #: Words remembered in a Python worker before it starts afresh.
@@ -32,16 +32,17 @@ class WordEncoder:
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], remembered: int = REMEMBERED):
         self.encode = encode
         self.remembered = remembered
-        self._forget()
+        self.forget()
+        remember(self)
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.place: dict[str, int] = {}
         self.ids = np.empty(1 << 16, np.uint32)
         self.start = np.zeros(1, np.int64)
 
     def _places(self, words: list[str]) -> np.ndarray:
         if len(self.place) > self.remembered:
-            self._forget()
+            self.forget()
         new = [w for w in words if w not in self.place]
         if new:
             coded = self.encode(new)

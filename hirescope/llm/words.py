@@ -8,12 +8,14 @@ rows Spark puts in a batch.
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Callable, Iterable, Iterator
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,21 +108,70 @@ def sum_by_text(values: np.ndarray, per_text: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values)])[text_starts(per_text)])
 
 
+class Memory(Protocol):
+    def forget(self) -> None: ...
+
+
+_memories: weakref.WeakSet[Memory] = weakref.WeakSet()
+_stage: list[int] = []
+
+
+def remember(memory: Memory) -> None:
+    """Let ``memory`` be emptied when this Python process starts on another of Spark's stages.
+
+    Spark keeps its Python processes, so what one stage remembers would otherwise take
+    memory from all later ones.
+    """
+    _memories.add(memory)
+
+
+def start_stage() -> None:
+    """Empty what was remembered for an earlier stage."""
+    stage = [TaskContext.get().stageId()]
+    if _stage != stage:
+        _stage[:] = stage
+        for memory in _memories:
+            memory.forget()
+
+
 def map_texts(
-    docs: DataFrame, measure: Callable[[pa.RecordBatch], dict[str, pa.Array | np.ndarray]], schema: str, keep: list[str]
+    docs: DataFrame,
+    measure: Callable[[pa.RecordBatch], dict[str, pa.Array | np.ndarray]],
+    schema: str,
+    keep: list[str],
+    only_texts: bool = False,
 ) -> DataFrame:
     """Add columns that ``measure`` makes of slices of whole texts.
 
     ``keep`` names the input columns that stay beside the new ones in
-    ``schema``; the others, the text included, do not leave the task.
+    ``schema``; the others, the text included, do not leave the task. With
+    ``only_texts``, for large columns to keep, these stay in Spark and only the texts go
+    to Python.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 
+    if only_texts:
+        made = StructType.fromDDL(schema)
+        own = to_arrow_schema(made)
+
+        def run_array(texts: pa.Array) -> pa.Array:
+            start_stage()
+            parts = []
+            for part in slices([pa.record_batch([texts], ["text"])]):
+                found = measure(part)
+                columns = [c if isinstance(c := found[f.name], pa.Array) else pa.array(c) for f in own]
+                parts.append(pa.StructArray.from_arrays([c.cast(f.type) for c, f in zip(columns, own)], fields=list(own)))
+            return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(list(own)))
+
+        run_array.__annotations__ = {"texts": pa.Array, "return": pa.Array}  # Spark reads these as types
+        return docs.select(*keep, F.arrow_udf(run_array, made)("text").alias("_made")).select(*keep, "_made.*")
+
     fields = StructType([docs.schema[c] for c in keep] + StructType.fromDDL(schema).fields)
     arrow = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start_stage()
         for part in slices(batches):
             made = measure(part)
             columns = [part.column(f.name) if f.name in keep else made[f.name] for f in arrow]

@@ -241,3 +241,16 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, docs):
             made = spark.read.parquet(path)
             assert i == 4 or made.columns == given.columns
             given = made
+
+
+def test_pipeline_keeps_rows_whatever_their_columns(spark, docs):
+    names = ["whole", "end", "_id", "_key", "_place", "row", "n_words", "mix_epoch", "document"]
+    given = docs.select("*", *(F.concat(F.lit(f"{name} "), F.col("doc_id")).alias(name) for name in names))
+    whole = {repr(r) for r in given.collect()}
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        path = new_work_dir(spark, "test-stage")
+        stage(spark, given, "").write.parquet(path)
+        given = spark.read.parquet(path)
+        rows = [repr(r) for r in given.collect()]
+        assert rows and set(rows) <= whole, name
+    assert len(rows) == len(set(rows))
