@@ -21,32 +21,32 @@ MIXED_SHARE = 0.9
 
 def _carried(docs: DataFrame) -> DataFrame:
     """Whole rows in one column, beside the columns that operators read."""
-    return docs.select(F.struct("*").alias("document"), "doc_id", "text", "lang")
+    return docs.select(F.struct("*").alias("document"), "doc_id", "text", "lang", "source")
 
 
 def drop_foreign(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or in no language that the labelled ones are in."""
-    found = language.identify(_carried(docs), language.learn_languages(docs), ["document"])
+    found = language.identify(_carried(docs), language.learn_languages(docs), ["document"], only_texts=True)
     return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_CERTAINTY)).select("document.*")
 
 
 def drop_unruly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return fertility.rule_documents(_carried(docs), ["document"]).where("kept").select("document.*")
+    return fertility.rule_documents(_carried(docs), ["document"], only_texts=True).where("kept").select("document.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     grouped = neardup.group_documents(docs)
     copies = grouped.where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    same = (F.col("doc_id") == F.col("_id")) & (F.col("_text_key") == F.col("_key"))
-    return keyed.join(copies, same, "left_anti").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+    keyed = _carried(docs).select("document", "doc_id", F.xxhash64("text").alias("text_key"))
+    same = (F.col("doc_id") == F.col("_id")) & (F.col("text_key") == F.col("_key"))
+    return keyed.join(copies, same, "left_anti").dropDuplicates(["doc_id", "text_key"]).select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Even out text forms, languages and sources; no document is repeated."""
-    return mixing.mix(docs, mixing.document_levels(), share=MIXED_SHARE).drop("mix_epoch")
+    return mixing.mix(_carried(docs), mixing.document_levels(), share=MIXED_SHARE).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
