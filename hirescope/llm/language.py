@@ -166,13 +166,14 @@ def learn_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS, seed: int
 
 def identify(docs: DataFrame, net: ByteNetwork | None, keep: list[str], only_texts: bool = False) -> DataFrame:
     """The columns ``keep`` with ``lang_pred`` and ``score`` of each whole text (``only_texts``: see :func:`map_texts`)."""
-    tables = net and net.pair_tables()
+    tables: list = []  # made by each task, as they are much larger than the network
 
     def measure(part: pa.RecordBatch) -> dict[str, np.ndarray | pa.Array]:
         texts = texts_of(part.column("text"))
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         if net is None:
             return {"lang_pred": pa.array([UNDETERMINED] * len(texts)), "score": np.zeros(len(texts))}
+        tables[:] = tables or net.pair_tables()
         windows, counts = cut_windows(texts)
         few = range(0, len(windows), 16)  # so that the responses stay in the processor's cache
         odds = np.concatenate([net.probabilities(highest_responses(tables, windows[i : i + 16])) for i in few])
