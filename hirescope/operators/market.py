@@ -1,11 +1,12 @@
-"""The market over time: how many postings are open in each country each week."""
+"""The market over time: how many postings are open in each country, and how long they last."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirescope.functions.columns import extract_country
+from hirescope.functions.columns import elapsed_micros, extract_country
+from hirescope.operators.places import find_places
 
 
 def week_of(time: Column) -> Column:
@@ -52,3 +53,31 @@ def open_postings_by_week(raw: DataFrame) -> DataFrame:
 
 
 _WEEK = "struct<week_start:date,open_postings:bigint,opened:bigint,closed:bigint>"
+
+
+def posting_survival(raw: DataFrame, place_names: DataFrame, window_days: int = 30) -> DataFrame:
+    """``country, days, at_risk, closed, still_open``: the share of postings still open after so many days.
+
+    A posting lasts from its first to its last sighting. If that lies within the last
+    ``window_days`` of the feed, it may still be open: such a posting counts among those at
+    risk for as long as it was seen, and never as closed (the Kaplan-Meier estimate). Leaving it
+    out would make postings look shorter than they are. Countries are real places.
+    """
+    seen = raw.where("job_id IS NOT NULL")
+    newest = seen.agg(F.max("scraped_at").alias("newest"))
+    postings = seen.groupBy("job_id").agg(
+        F.min_by(F.struct("location"), "ingest_seq")["location"].alias("location"), F.min("scraped_at").alias("first"), F.max("scraped_at").alias("last")
+    )
+    day = 86_400_000_000
+    lasting = postings.crossJoin(F.broadcast(newest)).select(  # one row
+        "location",
+        F.floor(elapsed_micros(F.col("first"), F.col("last")) / day).alias("days"),
+        (elapsed_micros(F.col("last"), F.col("newest")) > window_days * day).alias("over"),
+    )
+    by_text = lasting.groupBy("location", "days").agg(F.count("*").alias("postings"), F.count_if("over").alias("over"))
+    placed = by_text.join(find_places(by_text, place_names), "location", "left")
+    by_days = placed.groupBy("country", "days").agg(F.sum("postings").alias("postings"), F.sum("over").alias("closed"))
+    country = Window.partitionBy("country")
+    at_risk = by_days.withColumn("at_risk", F.sum("postings").over(country.orderBy(F.desc("days")))).where("closed > 0")
+    still_open = F.product(1 - F.col("closed") / F.col("at_risk")).over(country.orderBy("days"))
+    return at_risk.select("country", "days", "at_risk", "closed", still_open.alias("still_open"))

@@ -238,6 +238,10 @@ def open_postings_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
     return mk.open_postings_by_week(tables.raw_postings(spark, source_dir))
 
 
+def posting_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    return mk.posting_survival(tables.raw_postings(spark, source_dir), tables.place_names(spark, source_dir))
+
+
 def search_profile_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     phrases = lst.active_phrases(tables.search_phrases(spark, source_dir))
     return pf.profile_quality(jobs(spark, source_dir), tables.posting_reviews(spark, source_dir), phrases)

@@ -12,7 +12,7 @@ import pytest
 
 from hirescope.operators.cleaning import clean_jobs
 from hirescope.operators.listings import active_phrases
-from hirescope.operators.market import open_postings_by_week
+from hirescope.operators.market import open_postings_by_week, posting_survival
 from hirescope.operators.openings import distinct_openings
 from hirescope.operators.places import find_places, jobs_per_place
 from hirescope.operators.profile import phrase_suggestions, profile_quality
@@ -166,6 +166,38 @@ def test_quiet_weeks_stay_open(spark):
     ]
 
 
+def test_survival_by_hand(spark):
+    # Made-up sightings: a to d close after 1, 1, 3 and 5 days, e was last seen recently after 3.
+    ends = {"a": (1, 2), "b": (1, 2), "c": (1, 4), "d": (2, 7), "e": (57, 60)}
+    days = lambda n: dt.datetime(2026, 1, 1) + dt.timedelta(days=n)
+    rows = [{"ingest_seq": 2 * i + k, "job_id": job, "location": "Köln", "scraped_at": days(end)} for i, (job, both) in enumerate(ends.items()) for k, end in enumerate(both)]
+    names = spark.createDataFrame([(1, "köln", "Cologne", "Germany")], "place_id long, name string, city string, country string")
+    got = sorted(map(tuple, posting_survival(raw_rows(spark, rows), names).collect()))
+    assert [r[:4] for r in got] == [("Germany", 1, 5, 2), ("Germany", 3, 3, 1), ("Germany", 5, 1, 1)]
+    assert [r[4] for r in got] == pytest.approx([3 / 5, 3 / 5 * 2 / 3, 0])
+
+
+def test_survival_of_every_country(spark, folder):
+    raw, names = tables.raw_postings(spark, folder), tables.place_names(spark, folder)
+    seen, listed = defaultdict(list), names.collect()
+    for r in raw.where("job_id IS NOT NULL").orderBy("ingest_seq").collect():
+        seen[r["job_id"]].append((r["scraped_at"], r["location"]))
+    newest = max(t for rows in seen.values() for t, _ in rows)
+    places = {location: place_of(location, listed)[1] for location in {rows[0][1] for rows in seen.values()}}
+    lasted = defaultdict(list)
+    for rows in seen.values():
+        times = [t for t, _ in rows]
+        lasted[places[rows[0][1]]].append(((max(times) - min(times)).days, newest - max(times) > dt.timedelta(days=30)))
+    want = {}
+    for country, postings in lasted.items():
+        share = 1.0
+        for days in sorted({d for d, over in postings if over}):
+            risk, closed = sum(d >= days for d, _ in postings), sum(over and d == days for d, over in postings)
+            share *= 1 - closed / risk
+            want[country, days] = (risk, closed, pytest.approx(share))
+    assert {(r["country"], r["days"]): tuple(r)[2:] for r in posting_survival(raw, names).collect()} == want
+
+
 def test_profile_against_reviews(spark, folder):
     jobs, reviews = clean_jobs(tables.raw_postings(spark, folder)), tables.posting_reviews(spark, folder)
     phrases = active_phrases(tables.search_phrases(spark, folder))
