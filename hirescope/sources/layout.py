@@ -19,17 +19,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Rows from which the ranges of each column are drawn, about, and binary digits of a range's number.
-SAMPLED, DIGITS = 20_000, 6
+SAMPLED, DIGITS = 6_000, 6
 
 
 def _range_number(column: str, values: list) -> Column:
-    """Which range of the sampled values a row falls into, spread over all numbers of ``DIGITS`` digits; nulls come first."""
-    if not values:
-        return F.lit(0)
-    cuts = sorted({values[len(values) * i // 2**DIGITS] for i in range(1, 2**DIGITS)})
-    below = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col(column)))
-    number = F.when(F.col(column).isNull(), 0).otherwise(below)
-    return F.floor(number * 2**DIGITS / (len(cuts) + 1)).cast("int")
+    """Which of 2**``DIGITS`` ranges of the sampled values a row falls into; a frequent value fills several, and gets the last."""
+    ends = {values[len(values) * i // 2**DIGITS]: i for i in range(1, 2**DIGITS)} if values else {}
+    cuts, numbers = list(ends), [0, *ends.values()]
+
+    def search(low: int, high: int) -> Column:
+        """The range of a row's value, of which at least ``low`` and at most ``high`` cuts are no greater."""
+        if low == high:
+            return F.lit(numbers[low])
+        middle = (low + high) // 2
+        return F.when(F.col(column) < F.lit(cuts[middle]), search(low, middle)).otherwise(search(middle + 1, high))
+
+    return F.when(F.col(column).isNull(), 0).otherwise(search(0, len(cuts)))
 
 
 def curve_key(df: DataFrame, columns: list[str]) -> Column:

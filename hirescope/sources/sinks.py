@@ -87,7 +87,7 @@ def export_clean_csv(jobs: DataFrame, path: str) -> DataFrame:
 def write_clustered_jobs(jobs: DataFrame, path: str, files: int | None = None, company_ndv: int = 1_000_000) -> DataFrame:
     """Store the jobs table laid out for lookups by country and date, and by company.
 
-    Rows follow a curve through company, country and date (see
+    Rows follow a curve through country, company and date (see
     :mod:`hirescope.sources.layout`), so a filter on any of them skips most files by
     their smallest and largest values; a bloom filter on company lets the others skip
     row groups. There is deliberately no folder per country: country is free text, and
@@ -95,7 +95,7 @@ def write_clustered_jobs(jobs: DataFrame, path: str, files: int | None = None, c
     number of files; by default adaptive execution sizes them from the data.
     """
     keys = ["curve", "company", "country", "posted_date", "ingest_seq"]  # the last ones split crowded places of the curve
-    placed = jobs.withColumn("curve", curve_key(jobs, ["company", "country", "posted_date"]))
+    placed = jobs.withColumn("curve", curve_key(jobs, ["country", "company", "posted_date"]))
     ranged = placed.repartitionByRange(files, *keys) if files else placed.repartitionByRange(*keys)
     (
         ranged.sortWithinPartitions("company", "country", "posted_date")
