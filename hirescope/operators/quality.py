@@ -106,3 +106,20 @@ FROM (SELECT *, {_POSTED_SQL} AS posted_date FROM ({DEDUP_POSTINGS_SQL}) WHERE j
 WHERE posted_date IS NOT NULL
   AND trunc(date_diff('microsecond', posted_date, scraped_at) / 86400000000.0) > 30
 """
+
+
+def field_forms(raw: DataFrame) -> DataFrame:
+    """``field, form, value_count, first_seen, last_seen, example`` for every form of the fields that cleaning reads.
+
+    A form is a text with every digit written as 9, so a new one shows that the scraper
+    delivers a field in another way. Null and empty values have forms of their own. The
+    example is the value that arrived first.
+    """
+    plain = [F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value"), F.lit(-1).alias("at")) for c in ("work_type", "posted_at", "applicant_count")]
+    label = lambda v, i: F.struct(F.lit("job_insights").alias("field"), v.alias("value"), i.alias("at"))
+    labels = F.transform(F.coalesce("job_insights", F.array().cast("array<string>")), label)
+    values = raw.select("ingest_seq", "scraped_at", F.explode(F.concat(F.array(*plain), labels)).alias("v"))
+    first = F.min_by("v.value", F.struct("ingest_seq", "v.at"))
+    return values.groupBy(F.col("v.field").alias("field"), F.regexp_replace("v.value", "[0-9]", "9").alias("form")).agg(
+        F.count("*").alias("value_count"), F.min("scraped_at").alias("first_seen"), F.max("scraped_at").alias("last_seen"), first.alias("example")
+    )

@@ -17,12 +17,14 @@ from hirescope.operators import aggregates as agg
 from hirescope.operators import openings as op
 from hirescope.operators import quality as qa
 from hirescope.operators import report as rp
+from hirescope.operators import run_figures as rf
 from hirescope.operators import runs as rn
+from hirescope.operators import search as se
 from hirescope.operators.cleaning import clean_jobs, clean_jobs_sql, derive_postings, first_arrival
-from hirescope.operators.listings import with_parsed_applicants
+from hirescope.operators.listings import active_phrases, with_parsed_applicants
 from hirescope.schema import CLEAN_COLUMNS
 from hirescope.session import new_work_dir
-from hirescope.sources import jobs_store, sinks, tables
+from hirescope.sources import jobs_store, run_summaries, sinks, tables
 from hirescope.sources import json_batches as jb
 from hirescope.sources.versions import replace_table, stored_table
 
@@ -199,6 +201,23 @@ def distinct_openings(spark: SparkSession, source_dir: str, work_dir: str | None
     return op.distinct_openings(raw, names, work_dir or new_work_dir(spark, "openings"))
 
 
+def ranked_search(spark: SparkSession, source_dir: str, place: str | None = None) -> DataFrame:
+    """Store the index of all titles at ``place`` and answer every active search phrase from it.
+
+    A later session searches with ``search_titles(stored_table(spark, place), [(1, "any text")])``.
+    """
+    place = place or new_work_dir(spark, "title_index")
+    index = replace_table(se.title_index(clean_jobs(tables.raw_postings(spark, source_dir))), place)
+    return se.search_titles(index, active_phrases(tables.search_phrases(spark, source_dir)))
+
+
+def figures_by_run_range(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Add the folder's runs to the summaries at ``store`` and answer every range of months from these."""
+    store = store or new_work_dir(spark, "run_figures")
+    summaries = run_summaries.add_runs(spark, store, tables.raw_postings(spark, source_dir))
+    return rf.figures_by_months(summaries, tables.scrape_runs(spark, source_dir))
+
+
 def _classifier(spark: SparkSession, source_dir: str, label: str, job: str):
     from hirescope.operators import classify as cl
 

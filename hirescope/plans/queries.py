@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.operators import aggregates as agg
+from hirescope.operators import breaks as br
 from hirescope.operators import insights as ins
 from hirescope.operators import listings as lst
 from hirescope.operators import market as mk
@@ -250,3 +251,11 @@ def search_profile_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def phrase_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
     phrases = [p for _, p in lst.active_phrases(tables.search_phrases(spark, source_dir))]
     return pf.phrase_suggestions(jobs(spark, source_dir), tables.posting_reviews(spark, source_dir), phrases)
+
+
+def feed_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return br.feed_breaks(tables.raw_postings(spark, source_dir), tables.place_names(spark, source_dir))
+
+
+def field_forms(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.field_forms(tables.raw_postings(spark, source_dir))
