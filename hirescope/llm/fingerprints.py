@@ -113,12 +113,13 @@ def with_followers(docs: DataFrame) -> DataFrame:
     tops = [(r["range"], r["id"]) for r in dealt.groupBy("range").agg(F.max("id").alias("id")).orderBy("range").collect()]
     if not tops:
         return dealt.withColumn("borrowed", F.lit(False))
+    top_range = tops[-1][0]
     above = [r for r, _ in tops[1:]] + [tops[0][0]]  # where each range's first row is borrowed
     lent = docs.sparkSession.createDataFrame([(i, r) for (_, i), r in zip(tops, above)], "top long, lent int")
     places = F.array(F.struct(F.col("range"), F.lit(False).alias("borrowed")), F.struct(F.col("lent").alias("range"), F.lit(True).alias("borrowed")))
     rows = dealt.join(F.broadcast(lent), F.col("id") == F.col("top"), "left").select("id", "text", F.explode(places).alias("place")).where("place.range IS NOT NULL")
     rows = rows.select("id", "text", "place.range", "place.borrowed")
-    return rows.repartition(len(tops), "range").sortWithinPartitions("range", "borrowed", F.desc("id"), "text")
+    return rows.repartitionById(top_range + 1, "range").sortWithinPartitions("range", "borrowed", F.desc("id"), "text")
 
 
 def compare_with_next(docs: DataFrame) -> DataFrame:

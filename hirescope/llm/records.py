@@ -41,6 +41,14 @@ END_ID = 2
 NO_ID = np.iinfo(np.int64).min
 
 
+def arrow_uri(path: str) -> str:
+    """A path of Spark's as pyarrow names it: ``s3a://`` is ``s3://``, and ``dbfs:/`` is mounted at ``/dbfs``."""
+    for known, name in (("s3a://", "s3://"), ("s3n://", "s3://"), ("dbfs:/", "/dbfs/")):
+        if path.startswith(known):
+            return name + path[len(known) :].lstrip("/")
+    return path
+
+
 def masked(crc: int) -> int:
     return (((crc >> 15) | (crc << 17)) + 0xA282EAD8) & 0xFFFFFFFF
 
@@ -71,7 +79,7 @@ def read_frame(file: pa.NativeFile) -> tuple[int | None, np.ndarray] | None:
 
 def record_at(path: str, position: int) -> tuple[int | None, np.ndarray]:
     """The record at a position of a record file, found through its index."""
-    store, name = fs.FileSystem.from_uri(path)
+    store, name = fs.FileSystem.from_uri(arrow_uri(path))
     with store.open_input_file(f"{name}.index") as index:
         index.seek(16 * position)
         offset = int(np.frombuffer(index.read(16), "<i8")[0])
@@ -94,7 +102,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str | None = None, en
         first = next(parts, None)
         if first is None:
             return
-        store, name = fs.FileSystem.from_uri(path)
+        store, name = fs.FileSystem.from_uri(arrow_uri(path))
         store.create_dir(name.rpartition("/")[0], recursive=True)
         at = records = tokens = 0
         with store.open_output_stream(name) as data, store.open_output_stream(f"{name}.index") as index:
@@ -117,7 +125,7 @@ def read_records(files: DataFrame) -> DataFrame:
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, start in ((r["path"], r["start"]) for b in batches for r in b.to_pylist()):
-            store, name = fs.FileSystem.from_uri(path)
+            store, name = fs.FileSystem.from_uri(arrow_uri(path))
             rows = []
             with store.open_input_stream(name, buffer_size=1 << 20) as file:
                 while (record := read_frame(file)) is not None:

@@ -67,10 +67,16 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column
     return F.coalesce(*fits) if fits else F.lit(None).cast("struct<rule: string, verdict: string>")
 
 
+def _settled(labelled: str, bad: str) -> Column:
+    """Whether a node can never branch again: too few labelled pages, or all with the same label."""
+    return (F.col(labelled) < BRANCH_LABELS) | (F.col(bad) == 0) | (F.col(bad) == F.col(labelled))
+
+
 def add_templates(pages: DataFrame) -> DataFrame:
     """Add ``template`` to pages with ``host``, ``path`` and ``bad`` (1, 0 or null without a label).
 
-    Each level is stored with the pages that reach it, until no path has segments left.
+    Each level is stored with the pages that reach it. Below a node that can never branch
+    again all segments are wildcards, so its pages end there, however long their paths.
     """
     spark, folder = pages.sparkSession, new_work_dir(pages.sparkSession, "templates")
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
@@ -86,15 +92,19 @@ def add_templates(pages: DataFrame) -> DataFrame:
         share = F.col("all_bad") / F.greatest("all_labelled", F.lit(1))
         error = F.sqrt(share * (1 - share) / F.greatest("labelled", F.lit(1)))
         apart = F.abs(F.col("bad") / F.greatest("labelled", F.lit(1)) - share) > BRANCH_ERRORS * error
-        own = (
-            children.join(parents, ["host", "template"])
-            .where((F.col("labelled") >= BRANCH_LABELS) & apart & (F.col("_segment") != ""))
-            .select("host", "template", "_segment", F.col("_segment").alias("_own"))
-        )
+        below = children.join(parents, ["host", "template"]).where("_segment <> ''").withColumn("_branches", (F.col("labelled") >= BRANCH_LABELS) & apart)
+        own = below.where("_branches").select("host", "template", "_segment", F.col("_segment").alias("_own"), _settled("labelled", "bad").alias("_own_settled"))
+        rest = below.where("NOT _branches").groupBy("host", "template").agg(*(F.sum(c).alias(c) for c in ("labelled", "bad")))
+        open_rest = rest.where(~_settled("labelled", "bad")).select("host", "template", F.lit(False).alias("_rest_settled"))
+        settled = F.coalesce("_own_settled", "_rest_settled", F.lit(True))
         branch = F.concat("template", F.lit("/"), F.coalesce("_own", F.lit(WILDCARD)))
-        deeper = found.where("_segment <> ''").join(own, ["host", "template", "_segment"], "left").withColumn("template", branch)
-        deeper.drop("_own", "_segment").write.parquet(f"{folder}/{level}")
-        found, level = spark.read.parquet(f"{folder}/{level}"), level + 1
+        wildcards = F.repeat(F.lit(f"/{WILDCARD}"), F.size("_segments") - level - 1)
+        deeper = found.where("_segment <> ''").join(own, ["host", "template", "_segment"], "left").join(open_rest, ["host", "template"], "left")
+        deeper = deeper.withColumn("_settled", settled).withColumn("template", F.when(settled, F.concat(branch, wildcards)).otherwise(branch))
+        deeper.drop("_own", "_own_settled", "_rest_settled", "_segment").write.parquet(f"{folder}/{level}")
+        stored, level = spark.read.parquet(f"{folder}/{level}"), level + 1
+        ended.append(stored.where("_settled").drop("_segments", "_settled"))
+        found = stored.where("NOT _settled").drop("_settled")
 
 
 def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:

@@ -254,3 +254,30 @@ def test_pipeline_keeps_rows_whatever_their_columns(spark, docs):
         rows = [repr(r) for r in given.collect()]
         assert rows and set(rows) <= whole, name
     assert len(rows) == len(set(rows))
+
+
+def test_paths_of_any_length_cost_no_extra_passes(spark):
+    # Made-up pages: "spam" is bad, other sections are good; one path has 500 segments.
+    pages = [(i, f"http://h.org/{('spam', 'news', 'blog')[i % 3]}/{i}", int(i % 3 == 0)) for i in range(90)]
+    pages += [(90, "http://h.org/spam" + "/x" * 499, None), (91, "http://h.com/other" + "/y" * 499, None)]
+    found = {r["page_id"]: r for r in urls.judge_pages(spark.createDataFrame(pages, "page_id long, url string, bad int")).collect()}
+    assert found[90]["template"] == "/spam" + "/*" * 499
+    assert found[91]["template"].endswith("/*" * 499)
+    assert {r["verdict"] for i, r in found.items() if i % 3 == 0 and i < 90} == {"block"}
+    assert {r["verdict"] for i, r in found.items() if i % 3 and i < 90} == {"allow"}
+
+
+def test_ranking_learns_from_a_bounded_sample(spark):
+    # Made-up features: long texts are good.
+    columns = ", ".join(f"{f} double" for f in ranking.FEATURES)
+    measured = spark.createDataFrame([(i, *[float(i % 2)] * len(ranking.FEATURES)) for i in range(3000)], f"doc_id long, {columns}")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(3000)] + [(None, 1), (5, None)], "doc_id long, quality int")
+    model = ranking.learn_ranking(measured, labels, rows=300)
+    scores = {r["length"]: r["s"] for r in measured.select("length", ranking.score_column(model).alias("s")).distinct().collect()}
+    assert scores[1.0] > ranking.PASS_SCORE > scores[0.0]
+
+
+def test_record_paths_of_other_stores():
+    assert records.arrow_uri("s3a://bucket/a/b.bin") == "s3://bucket/a/b.bin"
+    assert records.arrow_uri("dbfs:/a/b.bin") == "/dbfs/a/b.bin"
+    assert records.arrow_uri("/tmp/s3a://x") == "/tmp/s3a://x"
