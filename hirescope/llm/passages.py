@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirescope.llm.packed import bucket_of, ddl_of, pack_by, unpack
 from hirescope.llm.words import text_starts, texts_of
 from hirescope.session import table_path
 
@@ -114,27 +115,6 @@ class Texts:
         return rows
 
 
-def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-
-
-def _pieces(column: pa.ChunkedArray, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers stored in a binary column, and which row each is from."""
-    parts = [np.frombuffer(x, kind) for x in column.to_pylist()]
-    return np.concatenate([np.empty(0, kind), *parts]), np.repeat(np.arange(len(parts)), [len(x) for x in parts])
-
-
-def _by(group: np.ndarray, name: str, block: np.ndarray | int, columns: dict[str, np.ndarray], schema: pa.Schema) -> pa.Table:
-    """One row for each value of the sorted ``group``, with that part of each column as bytes."""
-    edges = np.flatnonzero(np.append(True, np.diff(group) != 0)) if len(group) else np.empty(0, np.int64)
-    ends = np.append(edges[1:], len(group))
-    made = {name: group[edges].astype(np.int64)}
-    if name != "block":
-        made["block"] = np.full(len(edges), block, np.int64)
-    made |= {c: pa.array([x[a:b].tobytes() for a, b in zip(edges, ends)], pa.binary()) for c, x in columns.items()}
-    return pa.table({f.name: made[f.name] for f in schema}, schema)
-
-
 _GRAMS = pa.schema({"bucket": pa.int64(), "block": pa.int64(), "keys": pa.binary(), "times": pa.binary()})
 _SHARED = pa.schema({"block": pa.int64(), "keys": pa.binary(), "crowded": pa.binary()})
 _ITEMS = pa.schema({"bucket": pa.int64(), "block": pa.int64(), "at": pa.binary(), "ids": pa.binary(), "sizes": pa.binary(), "bytes": pa.binary()})
@@ -154,21 +134,21 @@ def send_grams(table: pa.Table, buckets: int) -> pa.Table:
     keys, _, _, text = Texts(table).anchors()
     keys, times, _, _ = _first_and_last(keys, text)
     short = np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6])
-    return _by(_bucket(keys, buckets), "bucket", table.column("block")[0].as_py(), {"keys": short, "times": np.minimum(times, 255).astype(np.uint8)}, _GRAMS)
+    return pack_by(bucket_of(keys, buckets), "bucket", table.column("block")[0].as_py(), {"keys": short, "times": np.minimum(times, 255).astype(np.uint8)}, _GRAMS)
 
 
 def share_grams(table: pa.Table, most: int) -> pa.Table:
     """The hashes of a bucket that several blocks have, for each of these blocks; ``crowded`` from ``most`` anchors on."""
-    raw, row = _pieces(table.column("keys"), "u1")
+    raw, row = unpack(table.column("keys"), "u1")
     keys = np.zeros((len(raw) // 6, 8), np.uint8)
     keys[:, :6] = raw.reshape(-1, 6)
     keys, block = keys.view("<u8").ravel(), table.column("block").to_numpy()[row[::6]]
-    times, _ = _pieces(table.column("times"), "u1")
+    times, _ = unpack(table.column("times"), "u1")
     _, place, blocks = np.unique(keys, return_inverse=True, return_counts=True)
     crowded = np.bincount(place, times, len(blocks)) >= most
     kept = np.flatnonzero(blocks[place] > 1)
     kept = kept[np.argsort(block[kept], kind="stable")]
-    return _by(block[kept], "block", 0, {"keys": keys[kept], "crowded": crowded[place[kept]]}, _SHARED)
+    return pack_by(block[kept], "block", 0, {"keys": keys[kept], "crowded": crowded[place[kept]]}, _SHARED)
 
 
 def send_items(texts: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
@@ -182,8 +162,8 @@ def send_items(texts: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
     block = Texts(texts)
     keys, first, last, text = block.anchors()
     ids = block.ids[text]
-    known, _ = _pieces(shared.column("keys"), "<u8")
-    crowded, _ = _pieces(shared.column("crowded"), "?")
+    known, _ = unpack(shared.column("keys"), "<u8")
+    crowded, _ = unpack(shared.column("crowded"), "?")
     distinct, _, least, most = _first_and_last(keys, ids)
     low = distinct & np.uint64((1 << 48) - 1)
     sent, many = (least != most) | np.isin(low, known), np.isin(low, known[crowded])
@@ -205,14 +185,14 @@ def send_items(texts: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
     sizes = np.where(copy, 0, last - first + LEAST).astype(np.uint8)
     ends = last + LEAST
     new, old = np.flatnonzero(~copy), np.flatnonzero(copy)
-    new = new[np.argsort(_bucket(keys[new], buckets), kind="stable")]
+    new = new[np.argsort(bucket_of(keys[new], buckets), kind="stable")]
     number, tables = texts.column("block")[0].as_py(), []
     group = np.cumsum(sizes[new].astype(np.int64)) // (32 * AT_ONCE)
     for part in np.split(new, np.flatnonzero(np.diff(group)) + 1):
         rows = block.around(first[part], last[part])
         offsets = np.append(0, np.cumsum(sizes[part].astype(np.int64)))
         raw = rows[np.arange(ROOM) < sizes[part][:, None]]
-        made = _by(_bucket(keys[part], buckets), "bucket", number, {"at": first[part].astype("<u4"), "ids": ids[part], "sizes": sizes[part]}, _ITEMS.remove(5))
+        made = pack_by(bucket_of(keys[part], buckets), "bucket", number, {"at": first[part].astype("<u4"), "ids": ids[part], "sizes": sizes[part]}, _ITEMS.remove(5))
         edges = offsets[np.append(0, np.cumsum([len(x) for x in made.column("sizes").to_pylist()], dtype=np.int64))]
         tables.append(made.append_column("bytes", pa.array([raw[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())))
     if len(old):
@@ -298,10 +278,10 @@ def find_spans(table: pa.Table) -> pa.Table:
     known = [pa.table({"block": copies.column("block"), "starts": copies.column("at"), "ends": copies.column("ids")}, _SPANS)]
     if not table.num_rows:
         return known[0]
-    (first, row), (ids, _), (sizes, _) = (_pieces(table.column(c), kind) for c, kind in (("at", "<u4"), ("ids", "<i8"), ("sizes", "u1")))
+    (first, row), (ids, _), (sizes, _) = (unpack(table.column(c), kind) for c, kind in (("at", "<u4"), ("ids", "<i8"), ("sizes", "u1")))
     block, first, sizes = table.column("block").to_numpy()[row], first.astype(np.int64), sizes.astype(np.int64)
     raw = np.zeros((len(first), ROOM), np.uint8)
-    raw[np.arange(ROOM) < sizes[:, None]] = _pieces(table.column("bytes"), "u1")[0]
+    raw[np.arange(ROOM) < sizes[:, None]] = unpack(table.column("bytes"), "u1")[0]
     # Equal texts around an anchor are sorted once, under their smallest id.
     keys = _hashed([*raw.view("<u8").T, sizes.astype(np.uint64)])
     _, one, which = np.unique(keys, return_index=True, return_inverse=True)
@@ -326,7 +306,7 @@ def find_spans(table: pa.Table) -> pa.Table:
         end = np.flatnonzero(taken & np.append(fresh[1:] | ~taken[1:], True))
         found.append((block[item[start]], first[item[start]] + step[start], first[item[end]] + step[end] + LEAST))
     blocks, starts, ends = map(np.concatenate, zip(*found))
-    return pa.concat_tables([*known, _by(blocks, "block", 0, {"starts": starts.astype("<u4"), "ends": ends.astype("<u4")}, _SPANS)])
+    return pa.concat_tables([*known, pack_by(blocks, "block", 0, {"starts": starts.astype("<u4"), "ends": ends.astype("<u4")}, _SPANS)])
 
 
 _CUT = "doc_id {}, n_bytes long, spans array<struct<start:long,length:long>>, kept binary"
@@ -337,7 +317,7 @@ def cut_spans(texts: pa.Table, spans: pa.Table) -> Iterator[pa.Table]:
     block = Texts(texts)
     edge = np.zeros(len(block.raw), np.int32)
     for column, sign in (("starts", 1), ("ends", -1)):
-        np.add.at(edge, _pieces(spans.column(column), "<u4")[0], sign)
+        np.add.at(edge, unpack(spans.column(column), "<u4")[0], sign)
     gone = np.cumsum(edge, dtype=np.int32)[: block.starts[-1]] > 0
     first = np.zeros(len(gone) + 1, bool)
     first[block.starts] = True  # a stretch at the end of a text does not run on into the next
@@ -363,17 +343,13 @@ def remove_passages(docs: DataFrame, block_bytes: int = BLOCK_BYTES, crowded: in
     buckets = BUCKETS * blocks
     texts = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")).repartition(blocks, "block")
     by_block = texts.groupBy("block")
-    grams = by_block.applyInArrow(lambda t: send_grams(t, buckets), _ddl(_GRAMS))
-    shared = grams.groupBy("bucket").applyInArrow(lambda t: share_grams(t, crowded), _ddl(_SHARED))
-    items = by_block.cogroup(shared.groupBy("block")).applyInArrow(lambda t, s: send_items(t, s, buckets), _ddl(_ITEMS))
-    spans = items.groupBy("bucket").applyInArrow(find_spans, _ddl(_SPANS))
+    grams = by_block.applyInArrow(lambda t: send_grams(t, buckets), ddl_of(_GRAMS))
+    shared = grams.groupBy("bucket").applyInArrow(lambda t: share_grams(t, crowded), ddl_of(_SHARED))
+    items = by_block.cogroup(shared.groupBy("block")).applyInArrow(lambda t, s: send_items(t, s, buckets), ddl_of(_ITEMS))
+    spans = items.groupBy("bucket").applyInArrow(find_spans, ddl_of(_SPANS))
     return by_block.cogroup(spans.groupBy("block")).applyInArrow(cut_spans, _CUT.format(docs.schema["doc_id"].dataType.simpleString()))
 
 
-def _ddl(schema: pa.Schema) -> str:
-    return ", ".join(f"{f.name} {'binary' if f.type == pa.binary() else 'long'}" for f in schema)
-
-
 def passage_report(docs: DataFrame) -> DataFrame:
     """Per document: bytes, removed bytes and stretches, and a checksum of what is left."""
     return remove_passages(docs).select(

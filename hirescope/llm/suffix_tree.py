@@ -1,31 +1,27 @@
-"""Language-model scores from probabilistic suffix trees.
-
-A suffix tree predicts the next symbol from the longest run of symbols before it that
-the tree keeps. A context is kept only if its next-symbol counts diverge from those of
-the context without its first symbol by more than chance explains. Counts are smoothed
-towards the shorter context's by the number of different next symbols, down to an even
-chance for every symbol.
-
-Two trees share the work. One runs over the beginnings (two bytes) of the words of a
-text and so learns which words keep company; the other spells words byte by byte, so
-that unknown words have a probability too. A word's chance is that of its beginning
-after the beginnings before it, times the word's share of all words that begin so; that
-share comes from the word's count, smoothed towards its spelling.
-
-A text is its words, A-Z lower-cased, and an end; the end is the empty word. Beside the
-trees' score stands a unigram score with add-one smoothing over the same tokens.
-
-Words are counted over the whole corpus and each distinct word is scored once. Words
-above a fixed share of all tokens, of which there cannot be many, are known to every
-task; the others' scores reach their documents by a join on the word's hash.
-
-A null text is empty: it has the end only. Repeated rows all keep their row. Without
-training texts every symbol has an even chance. An empty table gives no rows.
+"""Language-model scores from a probabilistic suffix tree over words.
+
+The tree predicts each word of a text from the longest run of words before it that the
+tree keeps. A run (a context) is kept only if the words that follow it diverge from what
+the next shorter context predicts by more than chance explains, so the data decides how
+far back the tree looks. Counts are smoothed towards the shorter context's prediction, and at the
+root stand the counts of single words plus one, with one more word for all unknown ones.
+That root alone is the base score.
+
+The tree grows with the corpus, so no machine holds it. Blocks of documents send their
+distinct pairs of context and next word to buckets, which add them up, test the contexts
+and answer each block with the counts that it asked for. Each pass goes one word further
+back, and only behind contexts that were kept; passes end when none is. A bucket has all words
+that follow a context, except for very frequent contexts: these are spread over the
+buckets and kept without a test.
+
+A text is its words, A-Z lower-cased, and an end; no context reaches over the start of a text. A null
+text is empty: it has the end only. Repeated rows all keep their row. Without training
+texts every word has the same chance. An empty table gives no rows. Extra columns are left out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -33,238 +29,181 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.llm.words import Words, hash_words, id_bucket, slices, split_words, sum_by_text, texts_of
+from hirescope.llm.packed import bucket_of, ddl_of, pack_by, unpack
+from hirescope.llm.words import hash_words, id_bucket, split_words, sum_by_text, texts_of
 from hirescope.session import new_work_dir, table_path
 
-#: Bytes that a context of the spelling tree can have, and beginnings of the other's.
-MAX_BYTES, MAX_BEGINNINGS = 5, 2
-#: Share of all symbols that must follow a context: so a depth has at most its inverse in contexts.
-CONTEXT_SHARE = 2e-5
-#: Share of all tokens from which every task knows a word: at most its inverse in words.
-KNOWN_SHARE = 4e-6
+#: Times that a context must occur in training texts, and times from which it is kept and spread over buckets.
+LEAST, CROWDED = 8, 1 << 20
+#: A context that occurs n times is followed by about n to this power different words; so much weighs the shorter context's prediction.
+SMOOTHING = 0.85
+#: Bytes of text in a block, about, and buckets for each block.
+BLOCK_BYTES, BUCKETS = 16 << 20, 2
+
+_ASKED = pa.schema({"bucket": pa.int64(), "block": pa.int64(), "contexts": pa.binary(), "grams": pa.binary(), "times": pa.binary(), "expected": pa.binary()})
+_ANSWERS = pa.schema({"block": pa.int64(), "grams": pa.binary(), "counts": pa.binary(), "tokens": pa.int64(), "words": pa.int64(), "kept": pa.int64()})
 
 
-class Symbols(NamedTuple):
-    """A stream of symbols of ``bits`` bits, and each one's place in its word or text."""
+def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A hash of two hashes, in order."""
+    x = (a * np.uint64(0x9E3779B97F4A7C15)) ^ b
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(29))
 
-    stream: np.ndarray
-    place: np.ndarray
-    bits: int
 
-    def contexts(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``depth`` symbols before each, as a number with the depth on top; and whether there are as many."""
-        key = np.full(len(self.stream), depth << (48 - self.bits), np.int64)
-        for back in range(1, min(depth, len(self.stream)) + 1):
-            key[back:] |= self.stream[:-back] << (self.bits * (back - 1))
-        return key, self.place >= depth
+def _before(values: np.ndarray, back: int) -> np.ndarray:
+    """The value ``back`` places earlier, 0 where there is none."""
+    moved = np.zeros_like(values)
+    moved[back:] = values[: max(0, len(values) - back)]
+    return moved
 
 
-class SuffixTree(NamedTuple):
-    """Kept contexts with their totals and numbers of next symbols, and the counts of these."""
+def smoothed(times: np.ndarray, followed: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Chance of a word that came ``times`` of the times a context was followed by any."""
+    weight = np.maximum(followed, 1) ** SMOOTHING
+    return (times + weight * shorter) / (followed + weight)
 
-    contexts: np.ndarray
-    totals: np.ndarray
-    kinds: np.ndarray
+
+class Totals(NamedTuple):
+    """Tokens and distinct words of the training texts."""
+
+    tokens: int
+    words: int
+
+
+class Scored(NamedTuple):
+    """The tokens of a block's texts, as far as the tree is known."""
+
+    per_text: np.ndarray
+    known: np.ndarray  # times of each token's word in training texts
+    root: np.ndarray  # its chance at the root
+    chance: np.ndarray  # its chance after the longest context
+    contexts: np.ndarray  # the next longer context, if it may be in the tree
     grams: np.ndarray
-    counts: np.ndarray
+    followed: np.ndarray  # times that this context occurs, 0 if it cannot be in the tree
+
+
+def follow(texts: pa.Table, answers: pa.Table, depth: int, totals: Totals) -> Scored:
+    """Score the texts with contexts shorter than ``depth``, and find those of that length to ask for."""
+    words = split_words(texts_of(texts.column("text")))
+    hashes, end = (hash_words(w) for w in (words.distinct, pa.array([""])))
+    stream = np.insert(hashes[words.codes] if len(words.codes) else np.empty(0, np.uint64), np.cumsum(words.per_text), end[0])
+    per_text = words.per_text + 1
+    place = np.arange(len(stream)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
+    told, _ = unpack(answers.column("grams"), "<u8")
+    counts, _ = unpack(answers.column("counts"), "<i8")
+    order = np.argsort(told)
+    told, counts = np.append(told[order], np.uint64(0)), np.append(counts[order], -1)
+
+    def look_up(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each gram was counted, and whether its context is in the tree."""
+        at = np.searchsorted(told[:-1], grams)
+        found = np.where(told[at] == grams, counts[at], 0)
+        return found >> 1, (found & 1).astype(bool)
+
+    contexts = np.zeros(len(stream), np.uint64)
+    grams = _mixed(contexts, stream)
+    times, _ = look_up(grams)
+    known, root = times, (times + 1) / (totals.tokens + totals.words + 1)
+    chance, open_, followed = root, np.ones(len(stream), bool), np.ones(len(stream), np.int64)
+    for back in range(1, depth + 1):
+        # A context occurs as often as its last word after the words before that.
+        followed = np.where(open_ & (place >= back), _before(times, 1), 0)
+        followed[followed < LEAST] = 0
+        contexts = _mixed(contexts, _before(stream, back))
+        grams = _mixed(contexts, stream)
+        if back < depth:
+            times, kept = look_up(grams)
+            times, open_ = np.where(followed > 0, times, 0), kept & (followed > 0)
+            chance = np.where(open_, smoothed(times, followed, chance), chance)
+    return Scored(per_text, known, root, chance, contexts, grams, followed)
+
+
+def ask(texts: pa.Table, answers: pa.Table, depth: int, totals: Totals, buckets: int) -> pa.Table:
+    """A block's distinct grams of one depth, with their times in its training texts, by bucket."""
+    if not texts.num_rows:
+        return _ASKED.empty_table()
+    s = follow(texts, answers, depth, totals)
+    train = np.repeat(texts.column("train").to_numpy(), s.per_text)
+    asked = np.flatnonzero(s.followed)
+    grams, first, which = np.unique(s.grams[asked], return_index=True, return_inverse=True)
+    times = np.bincount(which, train[asked], len(grams)).astype("<u4")
+    one = asked[first]
+    spread = (s.followed[one] >= CROWDED) | (depth == 0)
+    contexts, expected = np.where(spread, np.uint64(0), s.contexts[one]), (s.chance[one] * s.followed[one]).astype("<f4")
+    bucket = bucket_of(np.where(spread, grams, contexts), buckets)
+    order = np.lexsort((contexts, bucket))
+    columns = {"contexts": contexts, "grams": grams, "times": times, "expected": expected}
+    return pack_by(bucket[order], "bucket", texts.column("block")[0].as_py(), {c: x[order] for c, x in columns.items()}, _ASKED)
+
+
+def answer(table: pa.Table) -> pa.Table:
+    """Add up a bucket's grams, test their contexts, and tell each block the counts of its grams.
+
+    The lowest bit of a count says whether the gram's context is in the tree. Counts that
+    no block can use are left out.
+    """
+    (grams, row), (contexts, _), (times, _), (expected, _) = (
+        unpack(table.column(c), kind) for c, kind in (("grams", "<u8"), ("contexts", "<u8"), ("times", "<u4"), ("expected", "<f4"))
+    )
+    _, one, which = np.unique(grams, return_index=True, return_inverse=True)
+    counts = np.rint(np.bincount(which, times)).astype(np.int64)
+    context, of = np.unique(contexts[one], return_inverse=True)
+    seen = counts > 0
+    total = np.bincount(of, counts, len(context))
+    # Each occurrence is predicted from the others, so what came by chance counts against the context.
+    n, all_, shorter = counts[seen], total[of[seen]], expected[one][seen] / total[of[seen]]
+    with np.errstate(divide="ignore"):  # words of no context have nothing to compare with
+        gain = np.bincount(of[seen], n * np.log(smoothed(n - 1, all_ - 1, shorter) / shorter), len(context))
+    kept = (gain > np.log(np.maximum(total, 2))) | (context == 0)
+    told = np.flatnonzero((kept[of] | (counts >= LEAST))[which])
+    block = table.column("block").to_numpy()[row[told]]
+    order = np.argsort(block, kind="stable")
+    told = told[order]
+    found = pack_by(block[order], "block", 0, {"grams": grams[told], "counts": (counts << 1 | kept[of])[which[told]]}, pa.schema(list(_ANSWERS)[:3]))
+    for name, value in (("tokens", counts.sum()), ("words", seen.sum()), ("kept", kept.sum())):
+        column = np.zeros(found.num_rows, np.int64)
+        column[:1] = value
+        found = found.append_column(name, pa.array(column))
+    return found
+
+
+def score_documents(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Score all of ``doc_id``, ``text`` and ``train``, learning from rows with ``train`` set.
+
+    ``doc_id, n_tokens, n_known, train_tokens, base_score, score``; scores are log10 probabilities.
+    """
+    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "suffix-tree")
+    blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
+    buckets = BUCKETS * blocks
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")
+    texts = docs.select("doc_id", "text", "train", block).repartition(blocks, "block").groupBy("block")
+    told, totals, depth = spark.createDataFrame([], ddl_of(_ANSWERS)), Totals(0, 0), 0
+
+    def asking(depth: int, totals: Totals) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        return lambda table, answers: ask(table, answers, depth, totals, buckets)
+
+    while True:
+        asked = texts.cogroup(told.groupBy("block")).applyInArrow(asking(depth, totals), ddl_of(_ASKED))
+        asked.groupBy("bucket").applyInArrow(answer, ddl_of(_ANSWERS)).write.parquet(f"{folder}/depth={depth}")
+        told = spark.read.schema(ddl_of(_ANSWERS)).parquet(*(f"{folder}/depth={d}" for d in range(depth + 1)))
+        sums = spark.read.schema(ddl_of(_ANSWERS)).parquet(f"{folder}/depth={depth}").agg(F.sum("tokens"), F.sum("words"), F.sum("kept")).first()
+        if depth == 0:
+            totals = Totals(sums[0] or 0, sums[1] or 0)
+        depth += 1
+        if not sums[2]:
+            break
+
+    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        s = follow(table, answers, depth, totals)
+        sums = [sum_by_text(x, s.per_text) for x in (s.known > 0, np.log10(s.root), np.log10(s.chance))]
+        columns = [table.column("doc_id"), s.per_text, sums[0].astype(np.int64), np.full(len(s.per_text), totals.tokens), *sums[1:]]
+        return pa.table(columns, ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    def chances(self, symbols: Symbols, depths: int) -> np.ndarray:
-        """Probability of each symbol after those before it."""
-        chance = np.full(len(symbols.stream), 1 / ((1 << symbols.bits) + 1))
-        for depth in range(depths + 1 if len(self.contexts) else 0):
-            key, there = symbols.contexts(depth)
-            at = np.minimum(np.searchsorted(self.contexts, key), len(self.contexts) - 1)
-            there = np.flatnonzero(there & (self.contexts[at] == key))
-            gram = key[there] << symbols.bits | symbols.stream[there]
-            place = np.minimum(np.searchsorted(self.grams, gram), len(self.grams) - 1)
-            seen = np.where(self.grams[place] == gram, self.counts[place], 0)
-            kinds, total = self.kinds[at[there]], self.totals[at[there]]
-            chance[there] = (seen + kinds * chance[there]) / (total + kinds)
-        return chance
-
-    def count_of(self, symbols: np.ndarray) -> np.ndarray:
-        """How often each symbol occurs in all."""
-        at = np.minimum(np.searchsorted(self.grams, symbols), max(0, len(self.grams) - 1))
-        return np.where(self.grams[at] == symbols, self.counts[at], 0) if len(self.grams) else np.zeros(len(symbols), np.int64)
-
-
-def spell(words: pa.Array) -> tuple[Symbols, np.ndarray]:
-    """The bytes of words, each between a start and an end sign, and how many each word has."""
-    raw = [b"\n%b " % w.encode() for w in words.to_pylist()]
-    sizes = np.fromiter(map(len, raw), np.int64, len(raw))
-    stream = np.frombuffer(b"".join(raw), np.uint8).astype(np.int64)
-    return Symbols(stream, np.arange(len(stream)) - np.repeat(np.cumsum(sizes) - sizes, sizes), 8), sizes
-
-
-def beginnings(words: pa.Array) -> np.ndarray:
-    """Each word's first two bytes as a number; the end sign counts as a byte."""
-    return np.fromiter((int.from_bytes((w.encode() + b" \0")[:2]) for w in words.to_pylist()), np.int64, len(words))
-
-
-def text_beginnings(words: Words) -> Symbols:
-    """The beginnings of all words of texts in order, with the end of each text."""
-    ends = np.cumsum(words.per_text)
-    stream = np.insert(beginnings(words.distinct)[words.codes] if len(words.codes) else np.empty(0, np.int64), ends, beginnings(pa.array([""])))
-    sizes = words.per_text + 1
-    return Symbols(stream, np.arange(len(stream)) - np.repeat(np.cumsum(sizes) - sizes, sizes), 16)
-
-
-def count_words(docs: DataFrame) -> DataFrame:
-    """``word`` and ``n``, its times in rows with ``train``; the empty word counts ends."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            words = split_words(texts_of(part.column("text")))
-            train = part.column("train").to_numpy(zero_copy_only=False)
-            times = np.bincount(words.codes, weights=np.repeat(train, words.per_text), minlength=len(words.distinct))
-            yield pa.record_batch([words.distinct, pa.array(times.astype(np.int64))], ["word", "n"])
-            yield pa.record_batch([pa.array([""]), pa.array([int(train.sum())])], ["word", "n"])
-
-    return docs.select("text", "train").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def _counted(symbols: Symbols, weight: np.ndarray, depths: int, real: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counts of all symbols with their contexts of up to ``depths``."""
-    for depth in range(depths + 1):
-        key, there = symbols.contexts(depth)
-        there = there & real
-        gram = (key << symbols.bits | symbols.stream)[there]
-        order = np.argsort(gram)
-        gram, times = gram[order], weight[there][order]
-        first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1])[: len(gram)])
-        if len(first):
-            yield pa.record_batch([pa.array(gram[first]), pa.array(np.add.reduceat(times, first))], ["gram", "n"])
-
-
-def learn_spelling(words: DataFrame) -> SuffixTree:
-    """The tree of the bytes of counted words."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            symbols, sizes = spell(batch.column("word"))
-            yield from _counted(symbols, np.repeat(batch.column("n").to_numpy(), sizes), MAX_BYTES, symbols.place > 0)
-
-    return grow(words.where("n > 0").select("word", "n").mapInArrow(count, "gram long, n long"), 8)
-
-
-def learn_company(docs: DataFrame) -> SuffixTree:
-    """The tree of the beginnings of words, from all texts of rows with ``train``."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            symbols = text_beginnings(split_words(texts_of(part.column("text"))))
-            yield from _counted(symbols, np.ones(len(symbols.stream), np.int64), MAX_BEGINNINGS, symbols.place >= 0)
-
-    return grow(docs.where("train").select("text").mapInArrow(count, "gram long, n long"), 16)
-
-
-def grow(counted: DataFrame, bits: int) -> SuffixTree:
-    """Grow a tree on counts of symbols in context; CONTEXT_SHARE bounds its size, whatever the corpus."""
-    spark, folder = counted.sparkSession, new_work_dir(counted.sparkSession, "suffix-tree")
-    counted.groupBy("gram").agg(F.sum("n").alias("n")).write.parquet(folder)
-    grams = spark.read.parquet(folder).withColumn("context", F.shiftright("gram", bits))
-    least = (grams.where("context = 0").agg(F.sum("n")).first()[0] or 0) * CONTEXT_SHARE
-    common = grams.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= least)
-    table = grams.join(common, "context").select("gram", "n").toPandas().sort_values("gram")
-    return keep_divergent(table["gram"].to_numpy(np.int64), table["n"].to_numpy(np.int64), bits)
-
-
-def keep_divergent(grams: np.ndarray, counts: np.ndarray, bits: int) -> SuffixTree:
-    """Keep the contexts whose next symbols differ from the shorter context's by the Bayesian criterion."""
-    contexts, first, kinds = np.unique(grams >> bits, return_index=True, return_counts=True)
-    if not len(contexts):
-        return SuffixTree(*(np.empty(0, np.int64) for _ in range(5)))
-    totals, top = np.add.reduceat(counts, first), 48 - bits
-    shallower = np.maximum((contexts >> top) - 1, 0)
-    shorter = shallower << top | (contexts & ((np.int64(1) << (bits * shallower)) - 1))
-    above = np.searchsorted(contexts, shorter)  # at least as common, so always there
-    parent = np.searchsorted(grams, np.repeat(shorter, kinds) << bits | (grams & ((1 << bits) - 1)))
-    expected = counts[parent] / np.repeat(totals[above], kinds)
-    gain = np.add.reduceat(counts * np.log(counts / np.repeat(totals, kinds) / expected), first)
-    kept = (contexts >> top == 0) | (gain > 0.5 * kinds * np.log(np.maximum(totals, 2)))
-    own = np.repeat(kept, kinds)
-    return SuffixTree(contexts[kept], totals[kept], kinds[kept], grams[own], counts[own])
-
-
-def score_documents(docs: DataFrame) -> DataFrame:
-    """Score all of ``doc_id``, ``text`` and ``train``, learning from rows with ``train`` set."""
-    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "word-scores")
-    count_words(docs).write.parquet(f"{folder}/words")
-    words = spark.read.parquet(f"{folder}/words")
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
-    spelling, company = learn_spelling(words), learn_company(docs)
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            symbols, sizes = spell(b.column("word"))
-            chance = np.log(spelling.chances(symbols, MAX_BYTES))
-            whole = sum_by_text(np.where(symbols.place > 0, chance, 0), sizes)
-            begun = sum_by_text(np.where((symbols.place > 0) & (symbols.place < 3), chance, 0), sizes)
-            new = max(1, distinct)  # weight of the spelling, as often as a new word came
-            alike = company.count_of(beginnings(b.column("word"))) + new * np.exp(begun)
-            share = (b.column("n").to_numpy() + new * np.exp(whole)) / alike
-            hashes = pa.array(hash_words(b.column("word")).view(np.int64))
-            yield pa.record_batch([hashes, b.column("n"), pa.array(np.log10(np.maximum(share, 1e-300)))], ["hash", "n", "log_p"])
-
-    words.mapInArrow(score, "hash long, n long, log_p double").write.parquet(f"{folder}/scored")
-    scored = spark.read.parquet(f"{folder}/scored")
-    common = scored.where(F.col("n") >= max(1, tokens * KNOWN_SHARE)).toPandas().sort_values("hash")
-    known, count, log_p = (common[c].to_numpy() for c in ("hash", "n", "log_p"))
-    end = tuple(scored.where(F.col("hash") == int(hash_words(pa.array([""])).view(np.int64)[0])).select("n", "log_p").first() or (0, 0.0))
-
-    def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row of sums over common words for each text, and one for each other word in it."""
-        for part in slices(batches):
-            found = split_words(texts_of(part.column("text")))
-            hashes = hash_words(found.distinct).view(np.int64)
-            at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
-            common = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
-            sums = [np.zeros(len(hashes)) for _ in range(3)]
-            for values, of_common in zip(sums, (np.log10(count + 1.0), log_p, np.ones(len(known)))):
-                values[common] = of_common[at[common]]
-            base, chance, hits = (sum_by_text(v[found.codes], found.per_text) for v in sums)
-            follow = sum_by_text(np.log10(company.chances(text_beginnings(found), MAX_BEGINNINGS)), found.per_text + 1)
-            base, chance, hits = base + np.log10(end[0] + 1), chance + end[1] + follow, np.rint(hits).astype(np.int64) + (end[0] > 0)
-            rows, key = len(found.per_text), part.column("row_key")
-            none = pa.nulls
-            yield pa.record_batch(
-                [key, key, none(rows, pa.int32()), part.column("doc_id"), pa.array(found.per_text + 1), pa.array(base), pa.array(chance), pa.array(hits)], names
-            )
-            text = np.repeat(np.arange(rows), found.per_text)
-            rare = ~common[found.codes]
-            pairs, times = np.unique(text[rare] * max(1, len(hashes)) + found.codes[rare], return_counts=True)
-            owner, code = pairs // max(1, len(hashes)), pairs % max(1, len(hashes))
-            n = len(pairs)
-            yield pa.record_batch(
-                [key.take(pa.array(owner)), pa.array(hashes[code]), pa.array(times, pa.int32()), none(n, part.column("doc_id").type), *(none(n, t) for t in (pa.int64(), pa.float64(), pa.float64(), pa.int64()))], names
-            )
-
-    names = ["row_key", "hash", "times", "doc_id", "n_tokens", "base", "log_p", "known"]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"row_key long, hash long, times int, doc_id {kind}, n_tokens long, base double, log_p double, known long"
-    parts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key")).mapInArrow(spread, schema)
-    rest = scored.where(F.col("n") < max(1, tokens * KNOWN_SHARE)).withColumnsRenamed({"n": "of_n", "log_p": "of_p"})
-    joined = parts.join(rest, "hash", "left")
-    rare = F.col("times").isNotNull()
-    sums = joined.select(
-        "row_key", "doc_id", "n_tokens",
-        F.when(rare, F.col("times") * F.log10(F.col("of_n") + 1)).otherwise(F.col("base")).alias("base"),
-        F.when(rare, F.col("times") * F.col("of_p")).otherwise(F.col("log_p")).alias("log_p"),
-        F.when(rare, F.when(F.col("of_n") > 0, F.col("times")).otherwise(0)).otherwise(F.col("known")).alias("known"),
+    return texts.cogroup(told.groupBy("block")).applyInArrow(
+        score, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
-    texts = sums.groupBy("row_key").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), F.count("n_tokens").alias("copies"),
-        *(F.sum(c).alias(c) for c in ("base", "log_p", "known")),
-    )  # equal rows have met: their sums are even multiples
-    each = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    return texts.select(
-        "doc_id", "n_tokens",
-        (F.col("known") / F.col("copies")).cast("long").alias("n_known"),
-        F.lit(int(tokens)).alias("train_tokens"),
-        (F.col("base") / F.col("copies") - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"),
-        (F.col("log_p") / F.col("copies")).alias("score"),
-        each.alias("copy"),
-    ).drop("copy")
 
 
 def withheld(doc_id: str = "doc_id") -> Column:

@@ -180,7 +180,55 @@ def test_suffix_tree_counts_and_probabilities(docs, rows):
         w = [*plain_words(by_id[r.doc_id]), b""]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(w), sum(x in counts for x in w), total)
         assert math.isclose(r.base_score, sum(math.log10((counts[x] + 1) / (total + len(counts) + 1)) for x in w), rel_tol=1e-9)
-    assert (found["score"] < 0).all()
+
+
+def test_suffix_tree_scores_equal_a_plain_tree(docs, rows):
+    """Every score against a tree of tuples in one dictionary, in one block and in many."""
+    texts = [[*plain_words(t), b""] for i, t, *_ in rows if i is None or i % 4 != 1]
+    follow, words = {}, Counter(w for t in texts for w in t)
+    for t in texts:
+        for at in range(len(t)):
+            for back in range(min(at, 9) + 1):
+                follow.setdefault(tuple(t[at - back : at]), Counter())[t[at]] += 1
+    total, weight, memory = sum(words.values()), suffix_tree.SMOOTHING, {}
+
+    def chance(context: tuple, word: bytes) -> float:
+        """After the longest kept part of the context."""
+        best = (words[word] + 1) / (total + len(words) + 1)
+        for back in range(1, len(context) + 1):
+            c = context[-back:]
+            if not kept(c):
+                break
+            n = sum(follow[c].values())
+            best = (follow[c][word] + n**weight * best) / (n + n**weight)
+        return best
+
+    def tried(c: tuple) -> bool:
+        often = sum(follow.get(c, {}).values()) >= suffix_tree.LEAST
+        return not c or (often and kept(c[1:]) and tried(c[:-1]))
+
+    def kept(c: tuple) -> bool:
+        if c and c not in memory:
+            memory[c] = tried(c)
+            if memory[c]:
+                n, gain = sum(follow[c].values()), 0.0
+                for word, times in follow[c].items():
+                    shorter = chance(c[1:], word)
+                    others = max(n - 1, 1) ** weight
+                    gain += times * math.log((times - 1 + others * shorter) / (n - 1 + others) / shorter)
+                memory[c] = gain > math.log(n)
+        return not c or memory[c]
+
+    by_id = {i: t for i, t, *_ in rows if i != 7}
+    train = docs.withColumn("train", F.coalesce(F.col("doc_id") % 4 != 1, F.lit(True)))
+    for size in (suffix_tree.BLOCK_BYTES, 9000):
+        found = {r["doc_id"]: r["score"] for r in suffix_tree.score_documents(train, size).collect()}
+        for i, t in by_id.items():
+            if i is not None:
+                w = [*plain_words(t), b""]
+                expected = sum(math.log10(chance(tuple(w[max(0, at - 9) : at]), w[at])) for at in range(len(w)))
+                assert math.isclose(found[i], expected, rel_tol=1e-6), i
+    assert any(len(c) > 1 and k for c, k in memory.items())
 
 
 def test_fingerprints_follow_edits(docs, rows):
