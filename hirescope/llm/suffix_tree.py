@@ -26,6 +26,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ LEAST, CROWDED = 8, 1 << 20
 #: A context that occurs n times is followed by about n to this power different words; so much weighs the shorter context's prediction.
 SMOOTHING = 0.85
 #: Bytes of text in a block, about, and buckets for each block.
-BLOCK_BYTES, BUCKETS = 16 << 20, 2
+BLOCK_BYTES, BUCKETS = 6 << 20, 1
 
 _ASKED = pa.schema({"bucket": pa.int64(), "block": pa.int64(), "contexts": pa.binary(), "grams": pa.binary(), "times": pa.binary(), "expected": pa.binary()})
 _ANSWERS = pa.schema({"block": pa.int64(), "grams": pa.binary(), "counts": pa.binary(), "tokens": pa.int64(), "words": pa.int64(), "kept": pa.int64()})
@@ -51,13 +52,6 @@ def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _before(values: np.ndarray, back: int) -> np.ndarray:
-    """The value ``back`` places earlier, 0 where there is none."""
-    moved = np.zeros_like(values)
-    moved[back:] = values[: max(0, len(values) - back)]
-    return moved
-
-
 def smoothed(times: np.ndarray, followed: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     """Chance of a word that came ``times`` of the times a context was followed by any."""
     weight = np.maximum(followed, 1) ** SMOOTHING
@@ -78,9 +72,10 @@ class Scored(NamedTuple):
     known: np.ndarray  # times of each token's word in training texts
     root: np.ndarray  # its chance at the root
     chance: np.ndarray  # its chance after the longest context
-    contexts: np.ndarray  # the next longer context, if it may be in the tree
-    grams: np.ndarray
-    followed: np.ndarray  # times that this context occurs, 0 if it cannot be in the tree
+    open_: np.ndarray  # tokens whose next longer context may be in the tree
+    contexts: np.ndarray  # these contexts
+    grams: np.ndarray  # with the token
+    followed: np.ndarray  # times that the context occurs
 
 
 def follow(texts: pa.Table, answers: pa.Table, depth: int, totals: Totals) -> Scored:
@@ -101,22 +96,26 @@ def follow(texts: pa.Table, answers: pa.Table, depth: int, totals: Totals) -> Sc
         found = np.where(told[at] == grams, counts[at], 0)
         return found >> 1, (found & 1).astype(bool)
 
-    contexts = np.zeros(len(stream), np.uint64)
+    open_, contexts = np.arange(len(stream)), np.zeros(len(stream), np.uint64)
     grams = _mixed(contexts, stream)
-    times, _ = look_up(grams)
+    times, _ = look_up(grams) if depth else (np.zeros(len(stream), np.int64), None)
     known, root = times, (times + 1) / (totals.tokens + totals.words + 1)
-    chance, open_, followed = root, np.ones(len(stream), bool), np.ones(len(stream), np.int64)
+    chance, followed = root.copy(), np.ones(len(stream), np.int64)
     for back in range(1, depth + 1):
         # A context occurs as often as its last word after the words before that.
-        followed = np.where(open_ & (place >= back), _before(times, 1), 0)
-        followed[followed < LEAST] = 0
-        contexts = _mixed(contexts, _before(stream, back))
-        grams = _mixed(contexts, stream)
+        open_, contexts = open_[place[open_] >= back], contexts[place[open_] >= back]
+        followed = times[open_ - 1]
+        often = followed >= LEAST
+        open_, contexts, followed = open_[often], contexts[often], followed[often]
+        contexts = _mixed(contexts, stream[open_ - back])
+        grams = _mixed(contexts, stream[open_])
         if back < depth:
-            times, kept = look_up(grams)
-            times, open_ = np.where(followed > 0, times, 0), kept & (followed > 0)
-            chance = np.where(open_, smoothed(times, followed, chance), chance)
-    return Scored(per_text, known, root, chance, contexts, grams, followed)
+            found, kept = look_up(grams)
+            times = np.zeros(len(stream), np.int64)
+            times[open_] = found
+            open_, contexts = open_[kept], contexts[kept]
+            chance[open_] = smoothed(found[kept], followed[kept], chance[open_])
+    return Scored(per_text, known, root, chance, open_, contexts, grams, followed)
 
 
 def ask(texts: pa.Table, answers: pa.Table, depth: int, totals: Totals, buckets: int) -> pa.Table:
@@ -124,13 +123,11 @@ def ask(texts: pa.Table, answers: pa.Table, depth: int, totals: Totals, buckets:
     if not texts.num_rows:
         return _ASKED.empty_table()
     s = follow(texts, answers, depth, totals)
-    train = np.repeat(texts.column("train").to_numpy(), s.per_text)
-    asked = np.flatnonzero(s.followed)
-    grams, first, which = np.unique(s.grams[asked], return_index=True, return_inverse=True)
-    times = np.bincount(which, train[asked], len(grams)).astype("<u4")
-    one = asked[first]
+    train = np.repeat(texts.column("train").to_numpy(), s.per_text)[s.open_]
+    grams, one, which = np.unique(s.grams, return_index=True, return_inverse=True)
+    times = np.bincount(which, train, len(grams)).astype("<u4")
     spread = (s.followed[one] >= CROWDED) | (depth == 0)
-    contexts, expected = np.where(spread, np.uint64(0), s.contexts[one]), (s.chance[one] * s.followed[one]).astype("<f4")
+    contexts, expected = np.where(spread, np.uint64(0), s.contexts[one]), (s.chance[s.open_[one]] * s.followed[one]).astype("<f4")
     bucket = bucket_of(np.where(spread, grams, contexts), buckets)
     order = np.lexsort((contexts, bucket))
     columns = {"contexts": contexts, "grams": grams, "times": times, "expected": expected}
@@ -177,7 +174,9 @@ def score_documents(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
     blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
     buckets = BUCKETS * blocks
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")
-    texts = docs.select("doc_id", "text", "train", block).repartition(blocks, "block").groupBy("block")
+    # Every pass reads the texts again. What a lost executor held is dealt out anew.
+    dealt = docs.select("doc_id", "text", "train", block).repartition(blocks, "block").persist(StorageLevel.DISK_ONLY)
+    texts = dealt.groupBy("block")
     told, totals, depth = spark.createDataFrame([], ddl_of(_ANSWERS)), Totals(0, 0), 0
 
     def asking(depth: int, totals: Totals) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -201,9 +200,10 @@ def score_documents(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
         return pa.table(columns, ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return texts.cogroup(told.groupBy("block")).applyInArrow(
-        score, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    )
+    schema = f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    texts.cogroup(told.groupBy("block")).applyInArrow(score, schema).write.parquet(f"{folder}/scores")
+    dealt.unpersist()
+    return spark.read.schema(schema).parquet(f"{folder}/scores")
 
 
 def withheld(doc_id: str = "doc_id") -> Column:
