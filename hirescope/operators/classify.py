@@ -107,8 +107,7 @@ def train(jobs: DataFrame, labels: DataFrame, categorical: bool) -> Trained:
     checkpoint_root(jobs.sparkSession)
     data = features(jobs.join(labels, "job_id"), "label")
     if categorical:
-        # A held-out label never seen in training gets its own index and counts as a miss.
-        indexer = StringIndexer(inputCol="label", outputCol="y", stringOrderType="alphabetAsc", handleInvalid="keep")
+        indexer = StringIndexer(inputCol="label", outputCol="y", stringOrderType="alphabetAsc")
     else:
         data = data.withColumn("y", F.col("label").cast("double"))
         indexer = None
@@ -117,6 +116,10 @@ def train(jobs: DataFrame, labels: DataFrame, categorical: bool) -> Trained:
     rows = training.count()
     training = training.coalesce(max(1, math.ceil(rows / ROWS_PER_TRAINING_PARTITION)))
     model = Pipeline(stages=_stages(indexer)).fit(training)
+    if categorical:
+        # A held-out label never seen in training gets its own index and counts as a miss. The
+        # model was fitted without that index, so it never predicts it.
+        model.stages[-2].setHandleInvalid("keep")
     judged = model.transform(data.filter(held))
     score = judged.agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == F.col("y")).alias("hits")

@@ -112,6 +112,19 @@ def test_classifiers_reach_held_out_accuracy(spark, data_root, jobs, label, floo
         assert {r[label] for r in scores.select(label).distinct().collect()} <= allowed
 
 
+def _invented_jobs(spark, titles):
+    # Invented postings, forty for each title.
+    rows = [(f"{i}-{k}", title, "Full-time", False, False) for i, title in enumerate(titles) for k in range(40)]
+    return spark.createDataFrame(rows, "job_id string, title string, employment_type string, is_internship boolean, is_remote boolean")
+
+
+def test_only_role_families_from_the_labels_are_assigned(spark):
+    jobs = _invented_jobs(spark, ["Sales Manager", "Baker"])
+    labels = jobs.select("job_id", F.lit("sales").alias("label"))
+    scores = cl.class_scores(jobs, cl.train(jobs, labels, categorical=True), "role_family").collect()
+    assert len(scores) == 80 and {r["role_family"] for r in scores} == {"sales"}
+
+
 def test_majority_labels_count_repeats_once(spark):
     # Invented reviews: a repeated review must not outvote two distinct reviewers.
     reviews = spark.createDataFrame(
