@@ -125,6 +125,15 @@ def test_only_role_families_from_the_labels_are_assigned(spark):
     assert len(scores) == 80 and {r["role_family"] for r in scores} == {"sales"}
 
 
+def test_seniority_seen_only_in_held_out_labels_is_a_miss(spark):
+    jobs = _invented_jobs(spark, ["Junior Baker", "Baker"])
+    level = F.when(cl._holdout(), "intern").when(F.col("title") == "Baker", "experienced").otherwise("junior")
+    trained = cl.train(jobs, jobs.select("job_id", level.alias("label")), categorical=True)
+    assert trained.holdout_size > 0 and trained.accuracy == 0 and trained.model.stages[-1].numClasses == 2
+    found = {r["seniority"] for r in cl.class_scores(jobs, trained, "seniority").collect()}
+    assert found == {"experienced", "junior"}
+
+
 def test_majority_labels_count_repeats_once(spark):
     # Invented reviews: a repeated review must not outvote two distinct reviewers.
     reviews = spark.createDataFrame(
