@@ -231,6 +231,19 @@ def test_suffix_tree_scores_equal_a_plain_tree(docs, rows):
     assert any(len(c) > 1 and k for c, k in memory.items())
 
 
+def test_suffix_tree_answers_take_few_bytes():
+    """Made-up words: answers in the order of the questions repeat no keys."""
+    words_ = np.random.default_rng(5).zipf(1.3, 60_000) % 20_000
+    texts = pa.table({"text": [" ".join(f"w{w}" for w in words_)], "train": [1], "block": [0]})
+    none, totals = suffix_tree._ANSWERS.empty_table(), suffix_tree.Totals(60_001, 20_000)
+    roots = suffix_tree.answer(suffix_tree.ask(texts, none, 0, totals, 1), 0)
+    asked = suffix_tree.ask(texts, roots, 1, totals, 1)
+    pairs = len(suffix_tree.unsqueeze(asked.column("grams"), "<u8")[0])
+    told = suffix_tree.answer(asked, 1)
+    assert pairs > 10_000 and sum(len(x) for x in told.column("counts").to_pylist()) < 2 * pairs
+    assert sum(len(x) for c in ("contexts", "sizes", "grams", "times", "expected") for x in asked.column(c).to_pylist()) < 16 * pairs
+
+
 def test_fingerprints_follow_edits(docs, rows):
     found = {r["doc_id"]: r for r in fingerprints.compare_with_next(docs.where("doc_id <> 7 AND doc_id <> 3")).collect()}
     ordered = sorted(((i, t or "") for i, t, *_ in rows if i not in (None, 7, 3)), reverse=True)
