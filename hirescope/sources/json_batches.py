@@ -8,6 +8,7 @@ single file is one row and so one task; scale comes from the number of files.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +21,9 @@ from hirescope.schema import JSON_BODY_SCHEMA, POSTING_FIELDS
 POSTING_KEYS = [f.name for f in POSTING_FIELDS.fields]
 INGEST_COLUMNS = ["batch_id", "position"] + POSTING_KEYS
 DONE_DDL = "batch_id bigint, chunk string"
+# Chunks that one call makes of the pending files. Each chunk looks through the table
+# of landed files again, so their number must not grow with that table.
+MOST_CHUNKS = 8
 
 
 def _parsed(batches: DataFrame) -> DataFrame:
@@ -78,6 +82,9 @@ def resume_json_ingest(
 ) -> int:
     """Ingest pending files a chunk at a time; safe to stop and restart at any point.
 
+    A chunk has ``files_per_chunk`` files at most, or one part in MOST_CHUNKS of
+    all pending files if that is more: then the time grows with the files.
+
     Each chunk's rows and quarantine entries are written first, tagged with
     the chunk name; then one small file naming the chunk's batches is
     appended to the commit log under ``done``. Readers keep only rows whose
@@ -86,24 +93,25 @@ def resume_json_ingest(
     number of chunks committed by this call.
     """
     done_path, rows_path, quarantine_path = f"{out_dir}/done", f"{out_dir}/rows", f"{out_dir}/quarantine"
-    committed = 0
-    while max_chunks is None or committed < max_chunks:
-        pending = batches.select("batch_id")
-        done = read_if_present(spark, done_path, DONE_DDL)
-        if done is not None:
-            pending = pending.join(done, "batch_id", "left_anti")
-        ids = [r["batch_id"] for r in pending.orderBy("batch_id").limit(files_per_chunk).collect()]
-        if not ids:
-            break
+    done = read_if_present(spark, done_path, DONE_DDL)
+    pending = batches if done is None else batches.join(done, "batch_id", "left_anti")
+    files = pending.select("batch_id").agg(F.count("batch_id")).first()[0]
+    chunks = min(MOST_CHUNKS, math.ceil(files / files_per_chunk))
+    if not chunks:
+        return 0
+    shares = [(i + 1) / chunks for i in range(chunks)]
+    last = pending.agg(F.percentile_approx("batch_id", shares)).first()[0]
+    ranges = list(zip([None, *last], last))[:max_chunks]
+    for after, upto in ranges:
+        inside = F.col("batch_id") <= upto
+        part = pending.filter(inside if after is None else inside & (F.col("batch_id") > after))
         chunk = uuid.uuid4().hex  # of this attempt: rows of one that stopped stay uncommitted
-        part = batches.filter(F.col("batch_id").isin(ids))
         rows, quarantine = ingest_json_batches(part)
         rows.withColumn("chunk", F.lit(chunk)).write.mode("append").parquet(rows_path)
         quarantine.withColumn("chunk", F.lit(chunk)).write.mode("append").parquet(quarantine_path)
-        log = spark.createDataFrame([(i, chunk) for i in ids], DONE_DDL)
-        log.coalesce(1).write.mode("append").parquet(done_path)
-        committed += 1
-    return committed
+        log = part.select("batch_id").crossJoin(spark.createDataFrame([(chunk,)], "chunk string"))
+        log.repartition(1).write.mode("append").parquet(done_path)
+    return len(ranges)
 
 
 ROWS_DDL = (
