@@ -30,9 +30,21 @@ from hirescope.schema import RAW_SCHEMA
 from hirescope.sources.json_batches import read_if_present
 
 
-def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw postings as a stream from ``path``, a Parquet file or a folder of them."""
-    reader = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+# Every micro-batch saves its progress and looks at what is known from earlier ones, so
+# a backlog is taken in few large batches, however many files it has.
+BATCH_BYTES = 2 << 30
+
+
+def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Raw postings as a stream from ``path``, a Parquet file or a folder of them.
+
+    A micro-batch takes files up to BATCH_BYTES, or ``files_per_batch`` files if that is given.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     store = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     if store.exists(place) and store.getFileStatus(place).isFile():  # streams read folders only

@@ -111,3 +111,10 @@ def test_bounded_dedup_forgets_by_last_sighting(spark):
     assert kept == [1, 2, 5, 7]
     seen = {r["job_id"] for r in spark.read.parquet(f"{out}/t/seen/1").collect()}
     assert seen == {"a", "b", None}
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark, data_root):
+    landing, out, sizes = tempfile.mkdtemp(prefix="hirescope-landing-"), tempfile.mkdtemp(prefix="hirescope-out-"), []
+    raw_postings(spark, os.path.join(data_root, "odd")).repartition(5).write.mode("overwrite").parquet(landing)
+    fd.run_batches(fd.read_feed(spark, landing), lambda batch, _id: sizes.append(batch.count()), f"{out}/c").awaitTermination()
+    assert sizes == [spark.read.parquet(landing).count()]
