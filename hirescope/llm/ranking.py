@@ -12,6 +12,7 @@ nothing; repeated labels count once each. An empty table gives no rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,11 +22,12 @@ from pyspark.sql import functions as F
 
 from hirescope.llm.fertility import count_repeated_lines, count_repeated_words
 from hirescope.llm.words import id_bucket, map_texts, split_words, sum_by_text, texts_of
+from hirescope.operators.numbering import number_rows
 from hirescope.session import new_work_dir, table_path
 
-#: Labelled documents that the weights are fitted on, and pairs drawn among them.
-TRAINING_ROWS = 20_000
+#: Pairs of labelled documents to learn from, at least, and pairs of each document of the more frequent kind, at least.
 TRAINING_PAIRS = 60_000
+PAIRS_EACH = 2
 #: The score at the quantile that parts good from bad.
 PASS_SCORE = 0.3
 
@@ -76,8 +78,26 @@ class Ranking(NamedTuple):
         return np.concatenate([z, z * z], 1) @ self.weights
 
 
+def _slopes(difference: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and second derivatives of the pairs' summed loss."""
+    lost = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
+    return difference.T @ lost, (difference * (lost * (1 - lost))[:, None]).T @ difference
+
+
+def _minimised(slopes: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], size: int, pairs: int) -> np.ndarray:
+    """Weights of the least mean loss, by Newton's method with a small penalty on large weights."""
+    weights = np.zeros(size)
+    for _ in range(25):
+        slope, curve = slopes(weights)
+        step = np.linalg.solve(curve / pairs + 1e-3 * np.eye(size), slope / pairs - 1e-3 * weights)
+        weights += step
+        if np.abs(step).max() < 1e-6:
+            break
+    return weights
+
+
 def fit_preferences(features: np.ndarray, good: np.ndarray, pairs: int = TRAINING_PAIRS, seed: int = 0) -> Ranking | None:
-    """Fit the model to labelled rows; None if all have the same label."""
+    """Fit the model to labelled rows in memory; None if all have the same label."""
     if good.all() or not good.any():
         return None
     rng = np.random.default_rng(seed)
@@ -85,40 +105,75 @@ def fit_preferences(features: np.ndarray, good: np.ndarray, pairs: int = TRAININ
     z = np.clip((features - mean) / spread, -8, 8)
     z = np.concatenate([z, z * z], 1)
     difference = z[rng.choice(np.flatnonzero(good), pairs)] - z[rng.choice(np.flatnonzero(~good), pairs)]
-    weights = np.zeros(z.shape[1])
-    for _ in range(25):  # Newton's method with a small penalty on large weights
-        lost = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
-        slope = difference.T @ lost / pairs - 1e-3 * weights
-        curve = (difference * (lost * (1 - lost))[:, None]).T @ difference / pairs + 1e-3 * np.eye(len(weights))
-        weights += np.linalg.solve(curve, slope)
+    weights = _minimised(lambda w: _slopes(difference, w), z.shape[1], pairs)
     scores = z @ weights
     return Ranking(mean, spread, weights, float(np.quantile(scores, 1 - good.mean())), float(scores.std() + 1e-6))
 
 
-def learn_ranking(measured: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Ranking | None:
-    """Fit to about ``rows`` of the labelled documents, or all if there are fewer, picked by a hash of their id.
+def _standardised(mean: np.ndarray, spread: np.ndarray) -> list[Column]:
+    z = [F.greatest(F.lit(-8.0), F.least(F.lit(8.0), (F.col(f) - float(m)) / float(s))) for f, m, s in zip(FEATURES, mean, spread)]
+    return [*z, *(x * x for x in z)]
+
+
+def _raw_score(ranking: Ranking) -> Column:
+    total = F.lit(0.0)
+    for z, weight in zip(_standardised(ranking.mean, ranking.spread), ranking.weights):
+        total = total + z * float(weight)
+    return total
+
+
+def _pairs(known: DataFrame, goods: int, bads: int) -> DataFrame:
+    """Differences between good and bad documents of ``good, doc_id, z``; every document is in one at least."""
+    kinds = [number_rows(known.where(kind), [F.xxhash64("doc_id"), "doc_id", "z"], "number", start=0) for kind in ("good", "NOT good")]
+    sign, many, few = (1.0, *kinds) if goods >= bads else (-1.0, *kinds[::-1])
+    rounds = max(PAIRS_EACH, -(-TRAINING_PAIRS // max(goods, bads)))
+    turn = F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias("turn")
+    many = many.select(F.col("z").alias("one"), "number", turn)
+    many = many.select("one", ((F.col("number") + F.col("turn") * 7919) % min(goods, bads)).alias("number"))
+    return many.join(few, "number").select(F.zip_with("one", "z", lambda x, y: (x - y) * sign).alias("difference"))
+
 
-    The rows are picked before anything is joined or collected, so what the driver gets
-    does not grow with the labels.
+def learn_ranking(measured: DataFrame, labels: DataFrame) -> Ranking | None:
+    """Fit to all labelled documents; None if all have the same label.
+
+    Spark adds up the derivatives of each step, so the driver gets a few sums from each
+    task. The cut is a quantile of all scores, exact to a millionth of the documents.
     """
-    known = labels.where("quality IS NOT NULL").select("doc_id", "quality", F.xxhash64("doc_id").alias("place"))
-    share = min(1.0, rows / max(1, known.count()))
-    picked = known.where(F.pmod("place", F.lit(1 << 30)) < int(share * (1 << 30)))
-    sample = measured.join(picked, "doc_id").select("place", "doc_id", "quality", *FEATURES).toPandas()
-    sample = sample.sort_values(["place", "doc_id", "quality", *FEATURES])
-    return fit_preferences(sample[FEATURES].to_numpy(float), sample["quality"].to_numpy() == 1)
+    folder, size = new_work_dir(measured.sparkSession, "ranking-labels"), 2 * len(FEATURES)
+    known = labels.where("quality IS NOT NULL").select("doc_id", (F.col("quality") == 1).alias("good"))
+    measured.join(known, "doc_id").select("doc_id", "good", *FEATURES).write.parquet(f"{folder}/known")
+    known = measured.sparkSession.read.parquet(f"{folder}/known")
+    rows, goods, *moments = known.agg(F.count("good"), F.count_if("good"), *map(F.avg, FEATURES), *map(F.stddev_pop, FEATURES)).first()
+    if goods in (0, rows):
+        return None
+    mean, spread = np.array(moments[: len(FEATURES)]), np.array(moments[len(FEATURES) :]) + 1e-6
+    _pairs(known.select("doc_id", "good", F.array(*_standardised(mean, spread)).alias("z")), goods, rows - goods).write.parquet(f"{folder}/pairs")
+    pairs = measured.sparkSession.read.parquet(f"{folder}/pairs")
+
+    def slopes(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(size + size * size)
+            for batch in batches:
+                slope, curve = _slopes(batch.column(0).flatten().to_numpy().reshape(-1, size), weights)
+                total += np.append(slope, curve)
+            yield pa.record_batch([pa.array([total])], ["sums"])
+
+        total = np.sum([r["sums"] for r in pairs.mapInArrow(add_up, "sums array<double>").collect()], axis=0)
+        return total[:size], total[size:].reshape(size, size)
+
+    ranking = Ranking(mean, spread, _minimised(slopes, size, pairs.count()), 0.0, 1.0)
+    raw, bads = _raw_score(ranking), rows - goods
+    around = F.percentile_approx(raw, [(bads - 0.5) / rows, (bads + 0.5) / rows], 1_000_000)
+    (below, above), scale = known.agg(around, F.stddev_pop(raw)).first()
+    return ranking._replace(cut=below + (above - below) * goods / rows, scale=scale + 1e-6)
 
 
 def score_column(ranking: Ranking | None) -> Column:
     """The score between 0 and 1 of measured rows, PASS_SCORE at the ranking's cut."""
     if ranking is None:
         return F.lit(0.5)
-    total = F.lit(0.0)
-    for i, name in enumerate(FEATURES):
-        z = F.greatest(F.lit(-8.0), F.least(F.lit(8.0), (F.col(name) - float(ranking.mean[i])) / float(ranking.spread[i])))
-        total = total + z * float(ranking.weights[i]) + z * z * float(ranking.weights[len(FEATURES) + i])
     shift = float(np.log(PASS_SCORE / (1 - PASS_SCORE)))
-    return 1 / (1 + F.exp(-((total - ranking.cut) / ranking.scale * 4 + shift)))
+    return 1 / (1 + F.exp(-((_raw_score(ranking) - ranking.cut) / ranking.scale * 4 + shift)))
 
 
 def withheld(doc_id: str = "doc_id") -> Column:

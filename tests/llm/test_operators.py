@@ -329,13 +329,14 @@ def test_paths_of_any_length_cost_no_extra_passes(spark):
 
 
 def test_ranking_learns_from_a_bounded_sample(spark):
-    # Made-up features: long texts are good.
+    # Made-up features: long texts are good, and one bad text in 3000 is of a kind of its own, which a sample could miss.
     columns = ", ".join(f"{f} double" for f in ranking.FEATURES)
-    measured = spark.createDataFrame([(i, *[float(i % 2)] * len(ranking.FEATURES)) for i in range(3000)], f"doc_id long, {columns}")
+    measured = spark.createDataFrame([(i, *[float(i % 2) + 50 * (i == 2998)] * len(ranking.FEATURES)) for i in range(3000)], f"doc_id long, {columns}")
     labels = spark.createDataFrame([(i, i % 2) for i in range(3000)] + [(None, 1), (5, None)], "doc_id long, quality int")
-    model = ranking.learn_ranking(measured, labels, rows=300)
+    model = ranking.learn_ranking(measured, labels)
+    assert math.isclose(model.mean[0], (1500 + 50) / 3000)
     scores = {r["length"]: r["s"] for r in measured.select("length", ranking.score_column(model).alias("s")).distinct().collect()}
-    assert scores[1.0] > ranking.PASS_SCORE > scores[0.0]
+    assert scores[1.0] > ranking.PASS_SCORE > max(scores[0.0], scores[50.0])
 
 
 def test_record_paths_of_other_stores():
