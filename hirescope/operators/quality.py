@@ -114,12 +114,21 @@ def field_forms(raw: DataFrame) -> DataFrame:
     A form is a text with every digit written as 9, so a new one shows that the scraper
     delivers a field in another way. Null and empty values have forms of their own. The
     example is the value that arrived first.
+
+    Equal values are counted first. That needs numbers and times alone, which Spark adds up
+    in place; examples are then chosen among distinct values instead of sorting all of them.
     """
     plain = [F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value"), F.lit(-1).alias("at")) for c in ("work_type", "posted_at", "applicant_count")]
     label = lambda v, i: F.struct(F.lit("job_insights").alias("field"), v.alias("value"), i.alias("at"))
     labels = F.transform(F.coalesce("job_insights", F.array().cast("array<string>")), label)
     values = raw.select("ingest_seq", "scraped_at", F.explode(F.concat(F.array(*plain), labels)).alias("v"))
-    first = F.min_by("v.value", F.struct("ingest_seq", "v.at"))
-    return values.groupBy(F.col("v.field").alias("field"), F.regexp_replace("v.value", "[0-9]", "9").alias("form")).agg(
-        F.count("*").alias("value_count"), F.min("scraped_at").alias("first_seen"), F.max("scraped_at").alias("last_seen"), first.alias("example")
+    arrival = F.coalesce("ingest_seq", F.lit(-(2**63)))  # a row without a number counts as the first
+    distinct = values.groupBy("v.field", "v.value", "v.at").agg(
+        F.count("*").alias("times"), F.min("scraped_at").alias("first_seen"), F.max("scraped_at").alias("last_seen"), F.min(arrival).alias("arrival")
+    )
+    return distinct.groupBy("field", F.regexp_replace("value", "[0-9]", "9").alias("form")).agg(
+        F.sum("times").alias("value_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.min_by("value", F.struct("arrival", "at")).alias("example"),
     )

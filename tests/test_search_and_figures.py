@@ -138,3 +138,8 @@ def test_field_forms(spark, folder):
             n, first, last, example = wanted.get((field, form), (0, r["scraped_at"], r["scraped_at"], value))
             wanted[field, form] = (n + 1, min(first, r["scraped_at"]), max(last, r["scraped_at"]), example)
     assert {(r["field"], r["form"]): tuple(r)[2:] for r in field_forms(raw).collect()} == wanted
+
+
+def test_field_forms_are_counted_without_sorting_all_values(spark, data_root):
+    plan = field_forms(tables.raw_postings(spark, os.path.join(data_root, "odd")))._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"\w+Aggregate", plan)[-1] == "HashAggregate"  # the one next to the table
