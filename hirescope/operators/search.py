@@ -18,6 +18,8 @@ from hirescope.operators.similarity import WORD_SPLIT, title_words
 
 #: How soon repeats of a word stop counting, and how much a title's length matters.
 REPEATS, LENGTH = 1.2, 0.75
+#: Rows of the index in one file, about; a task sorts one file.
+FILE_ROWS = 1_000_000
 
 
 def title_index(jobs: DataFrame) -> DataFrame:
@@ -28,15 +30,16 @@ def title_index(jobs: DataFrame) -> DataFrame:
     """
     words = F.filter(F.split(F.lower("title"), WORD_SPLIT), lambda w: w != "")
     titled = jobs.where("title IS NOT NULL").select("ingest_seq", "job_id", "title", "company", "posted_date", words.alias("words"))
-    everything = titled.agg(F.count("*").alias("titles"), F.avg(F.size("words")).alias("mean_length"))
+    different = F.sum(F.size(F.array_distinct("words")))
+    titles, mean_length, rows = titled.agg(F.count("*"), F.avg(F.size("words")), different).first()
     word = F.explode(F.array_distinct("words")).alias("word")
     entries = titled.select("*", F.size("words").alias("length"), word).withColumn(
         "times", F.size(F.filter("words", lambda w: w == F.col("word")))
     )
     return (
         entries.drop("words")
-        .crossJoin(F.broadcast(everything))  # one row
-        .repartitionByRange("word", "ingest_seq")
+        .withColumns({"titles": F.lit(titles).cast("long"), "mean_length": F.lit(mean_length).cast("double")})
+        .repartitionByRange((rows or 0) // FILE_ROWS + 1, "word", "ingest_seq")
         .sortWithinPartitions("word", "ingest_seq")
     )
 
@@ -60,8 +63,11 @@ def search_titles(index: DataFrame, texts: Sequence[tuple[int, str]], limit: int
     found = (
         entries.select("word", "ingest_seq", "posted_date", "times", "length", "titles", "mean_length")
         .join(F.broadcast(asked.join(holding, "word")), "word")  # a row for each word asked for
+        .select("phrase_id", "ingest_seq", "posted_date", part.alias("part"))
+        # A file holds few words, so a title's parts hardly ever meet before they are dealt out.
+        .repartition("phrase_id", "ingest_seq")
         .groupBy("phrase_id", "ingest_seq")
-        .agg(F.round(F.sum(part), 6).alias("score"), F.first("posted_date").alias("posted_date"))
+        .agg(F.round(F.sum("part"), 6).alias("score"), F.first("posted_date").alias("posted_date"))
     )
     best = Window.partitionBy("phrase_id").orderBy(F.desc("score"), F.desc_nulls_last("posted_date"), "ingest_seq")
     top = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= limit).drop("posted_date")

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from hirescope.operators import search
 from hirescope.operators.breaks import feed_breaks, find_breaks
 from hirescope.operators.cleaning import clean_jobs
 from hirescope.operators.listings import active_phrases
@@ -143,3 +144,10 @@ def test_field_forms(spark, folder):
 def test_field_forms_are_counted_without_sorting_all_values(spark, data_root):
     plan = field_forms(tables.raw_postings(spark, os.path.join(data_root, "odd")))._jdf.queryExecution().executedPlan().toString()
     assert re.findall(r"\w+Aggregate", plan)[-1] == "HashAggregate"  # the one next to the table
+
+
+def test_title_index_has_more_files_for_more_titles(spark, data_root, monkeypatch):
+    monkeypatch.setattr(search, "FILE_ROWS", 100)
+    index = search.title_index(clean_jobs(tables.raw_postings(spark, os.path.join(data_root, "sf0.001"))))
+    files = index.rdd.getNumPartitions()
+    assert files == index.count() // 100 + 1 > 8
