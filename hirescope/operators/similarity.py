@@ -11,6 +11,9 @@ so an equi-join on (company, prefix word) finds every qualifying pair, and
 the length filter ``t*|x| <= |y| <= |x|/t`` prunes more. Each candidate is
 then verified with the exact index. Rare words make small join groups, so
 the candidates stay close to the true pairs.
+
+Two titles may meet at several words. The rarest word that they share is in both
+prefixes, so a pair counts only there, and is found once without comparing pairs.
 """
 
 from __future__ import annotations
@@ -63,6 +66,7 @@ def near_duplicate_titles(jobs: DataFrame, threshold: float = 0.8) -> DataFrame:
         & (F.col("a.title") < F.col("b.title"))
         & (size_b >= F.lit(threshold) * size_a - F.lit(_EPS))
         & (size_a >= F.lit(threshold) * size_b - F.lit(_EPS))
+        & (F.col("a.p") == F.get(F.array_intersect("a.words", "b.words"), 0))
     )
     pairs = a.join(b, cond).select(
         F.col("a.company").alias("company"),
@@ -70,7 +74,7 @@ def near_duplicate_titles(jobs: DataFrame, threshold: float = 0.8) -> DataFrame:
         F.col("b.title").alias("title_b"),
         F.col("a.words").alias("wa"),
         F.col("b.words").alias("wb"),
-    ).dropDuplicates(["company", "title_a", "title_b"])
+    )
     scored = pairs.withColumn("similarity", jaccard(F.col("wa"), F.col("wb")))
     return scored.filter(F.col("similarity") >= F.lit(threshold) - F.lit(_EPS)).select(
         "company", "title_a", "title_b", "similarity"

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from hirescope.operators.insights import applicant_growth, company_variants, posting_attributes, time_to_fill
+from hirescope.operators.similarity import near_duplicate_titles
 from hirescope.schema import RAW_SCHEMA
 
 
@@ -49,3 +52,12 @@ def test_posting_attributes(spark):
     assert got == {
         "a": ("Hybrid", "Full-time", "51-200", ["SQL", "Sales", "Python"]), "b": (None, None, None, []), None: (None, None, None, []),
     }
+
+
+def test_alike_titles_are_found_once_without_comparing_pairs(spark):
+    titles = ["senior sales manager for the north", "senior sales manager for the north region", "junior sales manager"]
+    jobs = spark.createDataFrame([("Acme", t) for t in titles], "company string, title string")
+    pairs = near_duplicate_titles(jobs)
+    assert [tuple(r)[:3] for r in pairs.collect()] == [("Acme", titles[0], titles[1])]
+    plan = near_duplicate_titles(jobs)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall("Aggregate|Join", plan)[0] == "Join"  # nothing is grouped after the pairs are made
