@@ -18,6 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     longest chain.
     """
     spark, folder = links.sparkSession, new_work_dir(links.sparkSession, "components")
+    links.select("a", "b").write.parquet(f"{folder}/links")  # read twice, and often costly to find
+    links = spark.read.parquet(f"{folder}/links")
     nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct()
     step, before = 0, None

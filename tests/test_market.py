@@ -9,8 +9,10 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirescope.operators.cleaning import clean_jobs
+from hirescope.operators.components import connected_components
 from hirescope.operators.listings import active_phrases
 from hirescope.operators.market import open_postings_by_week, posting_survival
 from hirescope.operators.openings import distinct_openings
@@ -222,3 +224,16 @@ def test_profile_against_reviews(spark, folder):
     everywhere = Counter(p for _, t in titles for p in pairs(t))
     got = {tuple(r)[:2]: tuple(r)[2:] for r in phrase_suggestions(jobs, reviews, [p for _, p in phrases]).collect()}
     assert got == {p: (n, labeled[p], relevant[p], relevant[p] / labeled[p], everywhere[p]) for p, n in missed.items()}
+
+
+def test_components_find_their_links_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(a):
+        seen.add(1)
+        return a
+
+    pairs = spark.createDataFrame([(1, 2), (2, 3), (7, 7), (8, 9)], "a long, b long")
+    links = pairs.select(F.udf(count, "long")("a").alias("a"), "b")
+    assert {tuple(r) for r in connected_components(links).collect()} == {(1, 1), (2, 1), (3, 1), (7, 7), (8, 8), (9, 8)}
+    assert seen.value == 4
