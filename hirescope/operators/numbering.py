@@ -22,15 +22,17 @@ _PART_BITS = 33
 
 
 def number_rows(
-    df: DataFrame, order: Sequence[str | Column], name: str = "row_no", start: int = 1
+    df: DataFrame, order: Sequence[str | Column], name: str = "row_no", start: int = 1, keep: Sequence[str] | None = None
 ) -> DataFrame:
     """``df`` with a consecutive ``name`` column (from ``start``) following ``order``.
 
+    ``keep`` names the columns to return; the others are not stored on the way.
+
     ``order`` must be strict (end it with a unique column) for the numbers to
     be deterministic. The result is not sorted; order by ``name`` if needed.
     """
     checkpoint_root(df.sparkSession)
-    tagged = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
+    tagged = df.orderBy(*order).select(*(keep or df.columns), F.monotonically_increasing_id().alias("__mid"))
     tagged = tagged.checkpoint(eager=True)
     tagged = tagged.withColumn("__part", F.shiftright("__mid", _PART_BITS)).withColumn(
         "__pos", F.col("__mid") - F.shiftleft(F.col("__part"), _PART_BITS)

@@ -182,9 +182,10 @@ def refresh_batch(raw: DataFrame, out: str, as_of: datetime | None = None, integ
 
     Returns the stored jobs table. Every output under ``out`` is replaced,
     never appended, so a rerun leaves the same rows and a new batch leaves
-    only its own. An empty batch gives an empty table.
+    only its own. An empty batch gives an empty table. The backup is gzipped, as its lines
+    repeat the column names and would be most of what the job writes.
     """
-    sinks.backup_raw_json(raw, f"{out}/raw_backup")
+    sinks.backup_raw_json(raw, f"{out}/raw_backup", "gzip")
     stored = load_jobs(raw, f"{out}/jobs", integer_applicants)
     sinks.export_clean_csv(stored, f"{out}/jobs_csv")
     replace_table(agg.jobs_per_country(stored), f"{out}/console/jobs_per_country")

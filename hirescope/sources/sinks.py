@@ -38,13 +38,17 @@ CSV_OPTIONS = {
 CSV_COLUMNS = [c for c in CLEAN_COLUMNS if c != "ingest_seq"]
 
 
-def backup_raw_json(raw: DataFrame, path: str) -> None:
-    """Write the untouched raw batch as JSON Lines, one object per row, nulls explicit."""
+def backup_raw_json(raw: DataFrame, path: str, compression: str = "none") -> None:
+    """Write the untouched raw batch as JSON Lines, one object per row, nulls explicit.
+
+    ``compression`` may name one that Spark reads back, such as gzip.
+    """
     (
         raw.write.mode("overwrite")
         .option("ignoreNullFields", "false")
         .option("timestampNTZFormat", JSON_TIMESTAMP_FORMAT)
         .option("encoding", "UTF-8")
+        .option("compression", compression)
         .json(path)
     )
 

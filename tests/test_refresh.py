@@ -8,8 +8,10 @@ import os
 import tempfile
 
 from hirescope.operators.cleaning import clean_jobs
+from hirescope.operators.numbering import number_rows
 from hirescope.plans.jobs import refresh_batch
 from hirescope.schema import RAW_SCHEMA
+from hirescope.sources.sinks import read_raw_json_lines
 from hirescope.sources.tables import raw_postings
 from hirescope.sources.versions import stored_table
 
@@ -45,3 +47,18 @@ def test_new_batch_leaves_only_its_rows(spark, data_root):
     second = refresh_batch(raw.filter(raw.run_id == runs[1]), out)
     assert second.exceptAll(clean_jobs(raw.filter(raw.run_id == runs[1]))).count() == 0
     assert clean_jobs(raw.filter(raw.run_id == runs[1])).exceptAll(second).count() == 0
+
+
+def test_refresh_keeps_its_backup_compressed_and_whole(spark, data_root):
+    raw = raw_postings(spark, os.path.join(data_root, "odd"))
+    out = tempfile.mkdtemp(prefix="hirescope-refresh-")
+    refresh_batch(raw, out)
+    back = read_raw_json_lines(spark, f"{out}/raw_backup")
+    assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+    assert glob.glob(f"{out}/raw_backup/part-*.json.gz") and not glob.glob(f"{out}/raw_backup/part-*.json")
+
+
+def test_row_numbers_store_only_what_is_kept(spark):
+    rows = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "place int, line string")
+    numbered = number_rows(rows, ["place"], "n", keep=["line"])
+    assert sorted(map(tuple, numbered.collect())) == [("a", 1), ("b", 2), ("c", 3)]
