@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import time
 import os
 import struct
 import zlib
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hirescope.llm import fertility, fingerprints, language, mixing, neardup, packing, ranking, records, suffix_tree, tokens, urls, words
-from hirescope.session import new_work_dir
+from hirescope.session import dealt_checkpoint, new_work_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -244,6 +245,36 @@ def test_suffix_tree_answers_take_few_bytes():
     assert sum(len(x) for c in ("contexts", "sizes", "grams", "times", "expected") for x in asked.column(c).to_pylist()) < 16 * pairs
 
 
+def test_suffix_tree_asks_in_few_bytes():
+    """Made-up words: what a block sends for each pair of words."""
+    words_ = np.random.default_rng(6).zipf(1.3, 60_000) % 20_000
+    texts = pa.table({"text": [" ".join(f"w{w}" for w in words_)], "train": [1], "block": [0]})
+    none, totals = suffix_tree._ANSWERS.empty_table(), suffix_tree.Totals(60_001, 20_000)
+    asked = suffix_tree.ask(texts, suffix_tree.answer(suffix_tree.ask(texts, none, 0, totals, 1), 0), 1, totals, 1)
+    pairs = len(suffix_tree.unsqueeze(asked.column("grams"), "<u8")[0])
+    assert pairs > 10_000 and sum(len(x) for c in ("contexts", "sizes", "grams", "times", "expected") for x in asked.column(c).to_pylist()) < 9 * pairs
+
+
+def test_suffix_tree_removes_what_its_passes_exchange(spark, docs):
+    def exchanged() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {f for f in files.split("\n") if "shuffle_" in f and f.endswith(".data")}
+
+    before = exchanged()
+    suffix_tree.score_documents(docs.withColumn("train", F.lit(True)))
+    deadline = time.monotonic() + 20  # executors remove files in the background
+    while (left := exchanged() - before) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not left
+
+
+def test_dealt_checkpoint_is_grouped_without_a_shuffle(spark):
+    rows = dealt_checkpoint(spark.range(100).selectExpr("id", "id % 7 AS part"), 5, "part")
+    assert rows.count() == 100
+    plan = rows.groupBy("part").applyInArrow(lambda t: t, "id long, part long")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
 def test_fingerprints_follow_edits(docs, rows):
     found = {r["doc_id"]: r for r in fingerprints.compare_with_next(docs.where("doc_id <> 7 AND doc_id <> 3")).collect()}
     ordered = sorted(((i, t or "") for i, t, *_ in rows if i not in (None, 7, 3)), reverse=True)
