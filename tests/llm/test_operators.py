@@ -255,6 +255,21 @@ def test_suffix_tree_asks_in_few_bytes():
     assert pairs > 10_000 and sum(len(x) for c in ("contexts", "sizes", "grams", "times", "expected") for x in asked.column(c).to_pylist()) < 9 * pairs
 
 
+def test_suffix_tree_goes_on_from_settled_tokens_and_asks_in_parts():
+    """Made-up words: later passes ask the same without the earlier answers, and parts make up the whole."""
+    words_ = np.random.default_rng(7).zipf(1.3, 60_000) % 20_000
+    texts = pa.table({"text": [" ".join(f"w{w}" for w in part) for part in np.split(words_, 20)], "train": [1] * 20, "block": [0] * 20})
+    none, totals = suffix_tree._ANSWERS.empty_table(), suffix_tree.Totals(60_020, 20_000)
+    answers = suffix_tree.answer(suffix_tree.ask(texts, none, 0, totals, 1), 0)
+    answers = pa.concat_tables([answers, suffix_tree.answer(suffix_tree.ask(texts, answers, 1, totals, 1), 1)])
+    whole, settled = suffix_tree.ask(texts, answers, 2, totals, 4), suffix_tree.settle(texts, answers, 2, totals, 4)
+    assert whole.num_rows > 2 and suffix_tree.ask(texts, settled, 2, totals, 4).equals(whole)
+    parts = pa.concat_tables(suffix_tree.ask(texts, answers, 2, totals, 4, part, 2) for part in range(2))
+    assert parts.sort_by("bucket").equals(whole)
+    ends = [suffix_tree.follow(texts, told, 2, totals, 4) for told in (answers, settled)]
+    assert np.allclose(*(suffix_tree.score_sums(s, s.chance) for s in ends), rtol=1e-12)
+
+
 def test_suffix_tree_removes_what_its_passes_exchange(spark, docs):
     def exchanged() -> set[str]:
         files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
@@ -275,6 +290,27 @@ def test_dealt_checkpoint_is_grouped_without_a_shuffle(spark):
     assert "Exchange" not in plan
 
 
+def test_what_is_made_of_dealt_rows_is_grouped_without_a_shuffle(spark):
+    rows = spark.range(100).selectExpr("id", "id % 7 AS part")
+    made = dealt_checkpoint(rows, 5, "part", lambda dealt: dealt.groupBy("part").agg(F.sum("id").alias("id")))
+    assert made.count() == 7 and made.agg(F.sum("id")).first()[0] == 4950
+    plan = made.groupBy("part").applyInArrow(lambda t: t, "part long, id long")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
+def test_suffix_tree_deals_its_tokens_once(docs, monkeypatch):
+    plans = []
+
+    def noted(*args):
+        kept = dealt_checkpoint(*args)
+        plans.append(kept.groupBy("block").applyInArrow(lambda t: t, kept.schema)._jdf.queryExecution().executedPlan().toString())
+        return kept
+
+    monkeypatch.setattr(suffix_tree, "dealt_checkpoint", noted)
+    suffix_tree.score_documents(docs.withColumn("train", F.lit(True)), 9000)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
 def test_fingerprints_follow_edits(docs, rows):
     found = {r["doc_id"]: r for r in fingerprints.compare_with_next(docs.where("doc_id <> 7 AND doc_id <> 3")).collect()}
     ordered = sorted(((i, t or "") for i, t, *_ in rows if i not in (None, 7, 3)), reverse=True)
